@@ -68,26 +68,36 @@ def _sql_text(x: str) -> str:
     )
 
 
-# The typed landing lines: file_name, the typed business columns, the line total and the row fingerprint.
-TYPED_LANDING_SQL = f"""
-SELECT file_name, order_id, customer_id, product_id, quantity, price, total_price, order_date,
+def typed_lines_sql(source: str, carried: list[str]) -> str:
+    """DuckDB form of the typing rules over a relation with the six raw fields, carrying some columns first."""
+    keep = "".join(f"{c}, " for c in carried)
+    return f"""
+SELECT {keep}order_id, customer_id, product_id, quantity, price, total_price, order_date,
        sha256(concat_ws(',', order_id, customer_id, product_id, quantity, {_sql_text('price')},
                         {_sql_text('total_price')}, order_date)) AS sys_hash
 FROM (
   SELECT *, round(quantity * price, 2) + 0.0 AS total_price
   FROM (
-    SELECT file_name,
+    SELECT {keep}
            {_sql_int('order_id', 'BIGINT')} AS order_id,
            {_sql_int('customer_id', 'BIGINT')} AS customer_id,
            {_sql_int('product_id', 'BIGINT')} AS product_id,
            {_sql_int('quantity', 'INTEGER')} AS quantity,
            {_sql_double('price')} AS price,
            {_sql_date('order_date')} AS order_date
-    FROM landing_sales
+    FROM {source}
   )
 )
 """
 
+
+# The typed landing lines: file_name, the typed business columns, the line total and the row fingerprint.
+TYPED_LANDING_SQL = typed_lines_sql("landing_sales", ["file_name"])
+
+TYPE_LANDING_ROWS_SQL = TYPED_LANDING_SQL
+
+ROW_HASH_SQL = TYPED_LANDING_SQL
+
 # ---------------------------------------------------------------------------------------------------------------
 
 

@@ -16,6 +16,7 @@ from lakeshore.operators.headers import fields_by_header, file_layouts
 from lakeshore.operators.merge import has_full_key, inserts, keyed, unkeyed, updates
 from lakeshore.operators.transforms import typed_sales_columns, with_update_marker, with_year_month
 from lakeshore.plans.inputs import fact_base, landing_files, landing_sales
+from lakeshore.plans.landing_reports import typed_lines_sql
 from lakeshore.schemas import FACT_COLUMNS, FACT_KEY, PARTITION_COLUMNS, STANDARD_COLUMNS
 
 
@@ -140,19 +141,23 @@ def unchanged_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.withColumn("changed_pairs", F.col("matched_pairs") - F.col("unchanged_pairs"))
 
 
-def loadable_files(spark: SparkSession, source_dir: str) -> DataFrame:
+def loadable_files(spark: SparkSession, source_dir: str, twice: bool = False) -> DataFrame:
     """Landing files that load cleanly into the stored fact on their own: accepted by the bronze and silver loads
-    and free of cardinality violations. Columns: file_name, landing_path, landed_at."""
+    and free of cardinality violations. With ``twice``, also files that can be loaded a second time on top of
+    their first load (no key repeated within the file). Columns: file_name, landing_path, landed_at."""
     listing = landing_files(spark, source_dir)
     layouts = file_layouts(listing).where("silver_ok").select("file_name", "landing_path", "landed_at")
-    bad = cardinality_violations(incoming(listing, landing_sales(spark, source_dir)), fact_base(spark, source_dir))
-    return layouts.join(bad.select("file_name").distinct(), "file_name", "left_anti")
+    source = incoming(listing, landing_sales(spark, source_dir))
+    bad = cardinality_violations(source, fact_base(spark, source_dir)).select("file_name")
+    if twice:
+        bad = bad.unionByName(_source_key_counts(source).where("source_rows > 1").select("file_name"))
+    return layouts.join(bad.distinct(), "file_name", "left_anti")
 
 
-def latest_loadable_file(spark: SparkSession, source_dir: str):
+def latest_loadable_file(spark: SparkSession, source_dir: str, twice: bool = False):
     """The most recently landed file that loads cleanly (ties by name), as a Row (file_name, landing_path,
     landed_at), or None."""
-    rows = loadable_files(spark, source_dir).orderBy(F.col("landed_at").desc(), F.col("file_name").desc()).limit(1)
+    rows = loadable_files(spark, source_dir, twice).orderBy(F.col("landed_at").desc(), F.col("file_name").desc()).limit(1)
     found = rows.collect()
     return found[0] if found else None
 
@@ -165,9 +170,9 @@ def file_source(spark: SparkSession, source_dir: str, file_name: str, load_time:
     return incoming(listing, lines, load_time).select(*FACT_COLUMNS)
 
 
-def default_file_name(spark: SparkSession, source_dir: str) -> str:
-    """The most recently landed file that loads cleanly into the stored fact."""
-    chosen = latest_loadable_file(spark, source_dir)
+def default_file_name(spark: SparkSession, source_dir: str, twice: bool = False) -> str:
+    """The most recently landed file that loads cleanly into the stored fact (with ``twice``: also a second time)."""
+    chosen = latest_loadable_file(spark, source_dir, twice)
     if chosen is None:
         raise ValueError("no landing file loads cleanly into the stored fact")
     return chosen["file_name"]
@@ -208,3 +213,160 @@ __all__ = [
     "touched_partitions",
     "unchanged_updates",
 ]
+
+
+# ---------------------------------------------------------------------------------------------------------------
+# DuckDB statements of the same results, for testing.
+
+_KEYS_SQL = " AND ".join(f"{{a}}.{k} = {{b}}.{k}" for k in FACT_KEY)
+_FULL_KEY_SQL = " AND ".join(f"{k} IS NOT NULL" for k in FACT_KEY)
+
+
+def _on(a: str, b: str) -> str:
+    return _KEYS_SQL.format(a=a, b=b)
+
+
+_LAYOUTS_SQL = """
+SELECT file_name, landing_path, landed_at, len(names) AS width, len(list_distinct(names)) = len(names) AS bronze_ok,
+       list_position(names, 'order_id') AS p1, list_position(names, 'customer_id') AS p2,
+       list_position(names, 'product_id') AS p3, list_position(names, 'quantity') AS p4,
+       list_position(names, 'price') AS p5, list_position(names, 'order_date') AS p6
+FROM (SELECT *, list_transform(coalesce(string_split(header_line, ','), []),
+                               lambda x: regexp_replace(x, '[ ,;{}()\\n\\t=]', '', 'g')) AS names
+      FROM landing_files)
+"""
+
+_PICKED_SQL = f"""
+SELECT s.file_name, l.landing_path, l.landed_at,
+       {', '.join(f"list_extract([s.order_id, s.customer_id, s.product_id, s.quantity, s.price, s.order_date, s.extra_field], l.p{i + 1}) AS {c}" for i, c in enumerate(STANDARD_COLUMNS))}
+FROM landing_sales s JOIN ({_LAYOUTS_SQL}) l ON l.file_name = s.file_name
+WHERE l.bronze_ok AND {' AND '.join(f'l.p{i} IS NOT NULL' for i in range(1, 7))}
+"""
+
+
+def incoming_sql(load_time: str = "landed_at") -> str:
+    """Typed incoming rows of every accepted file (file_name + the fact's columns), lineage stamped ``load_time``."""
+    typed = typed_lines_sql(f"({_PICKED_SQL})", ["file_name", "landing_path", "landed_at"])
+    return f"""
+SELECT file_name, order_id, customer_id, product_id, quantity, price, total_price, order_date, sys_hash,
+       CAST({load_time} AS TIMESTAMPTZ) AS sys_imported_at, landing_path AS sys_imported_from,
+       strftime(order_date, '%Y') AS "Year", strftime(order_date, '%m') AS "Month",
+       CAST(NULL AS TIMESTAMPTZ) AS sys_updated_at
+FROM ({typed})
+"""
+
+
+INCOMING_SQL = incoming_sql()
+
+FACT_COLS_SQL = ", ".join(f'"{c}"' for c in FACT_COLUMNS)
+
+MERGE_MATCH_SQL = f"""
+SELECT s.file_name, t.order_id, t.customer_id, t.product_id, t.quantity AS target_quantity,
+       s.quantity AS source_quantity, t.order_date AS target_order_date, s.order_date AS source_order_date
+FROM fact_sales_base t JOIN ({INCOMING_SQL}) s ON {_on('t', 's')}
+"""
+
+_VIOLATIONS_SQL = f"""
+SELECT s.file_name, s.order_id, s.customer_id, s.product_id, s.n AS source_rows, t.n AS target_rows
+FROM (SELECT file_name, order_id, customer_id, product_id, count(*) AS n FROM ({INCOMING_SQL})
+      WHERE {_FULL_KEY_SQL} GROUP BY ALL HAVING count(*) > 1) s
+JOIN (SELECT order_id, customer_id, product_id, count(*) AS n FROM fact_sales_base WHERE {_FULL_KEY_SQL} GROUP BY ALL) t
+  ON {_on('s', 't')}
+"""
+
+MERGE_CARDINALITY_SQL = _VIOLATIONS_SQL
+
+MERGE_PLAN_COUNTS_SQL = f"""
+WITH inc AS ({INCOMING_SQL}),
+src AS (SELECT file_name, order_id, customer_id, product_id, count(*) AS s FROM inc WHERE {_FULL_KEY_SQL} GROUP BY ALL),
+tgt AS (SELECT order_id, customer_id, product_id, count(*) AS t FROM fact_sales_base WHERE {_FULL_KEY_SQL} GROUP BY ALL),
+hits AS (SELECT file_name, sum(s) AS matched, sum(t) AS updated, bool_or(s > 1) AS fails
+         FROM src JOIN tgt USING (order_id, customer_id, product_id) GROUP BY file_name),
+rows AS (SELECT file_name, count(*) AS n FROM inc GROUP BY file_name),
+lay AS ({_LAYOUTS_SQL})
+SELECT l.file_name,
+       CASE WHEN ok THEN coalesce(r.n, 0) END AS source_rows,
+       CASE WHEN ok THEN coalesce(r.n, 0) - coalesce(h.matched, 0) END AS inserted,
+       CASE WHEN ok THEN coalesce(h.updated, 0) END AS updated,
+       CASE WHEN ok THEN (SELECT count(*) FROM fact_sales_base) - coalesce(h.updated, 0) END AS untouched,
+       CASE WHEN ok THEN coalesce(h.fails, false) ELSE true END AS fails
+FROM (SELECT *, bronze_ok AND p1 IS NOT NULL AND p2 IS NOT NULL AND p3 IS NOT NULL AND p4 IS NOT NULL
+                AND p5 IS NOT NULL AND p6 IS NOT NULL AS ok FROM lay) l
+LEFT JOIN rows r ON r.file_name = l.file_name LEFT JOIN hits h ON h.file_name = l.file_name
+"""
+
+TOUCHED_PARTITIONS_SQL = f"""
+WITH inc AS ({INCOMING_SQL})
+SELECT DISTINCT s.file_name, t."Year", t."Month" FROM fact_sales_base t JOIN inc s ON {_on('t', 's')}
+UNION
+SELECT DISTINCT s.file_name, s."Year", s."Month" FROM inc s
+WHERE NOT EXISTS (SELECT 1 FROM fact_sales_base t WHERE {_on('t', 's')})
+"""
+
+UNCHANGED_UPDATES_SQL = f"""
+SELECT s.file_name, count(*) AS matched_pairs, count(*) FILTER (WHERE s.sys_hash = t.sys_hash) AS unchanged_pairs,
+       count(*) - count(*) FILTER (WHERE s.sys_hash = t.sys_hash) AS changed_pairs
+FROM fact_sales_base t JOIN ({INCOMING_SQL}) s ON {_on('t', 's')}
+GROUP BY s.file_name
+"""
+
+
+def loadable_sql(twice: bool = False) -> str:
+    repeated = (
+        f" UNION SELECT file_name FROM ({INCOMING_SQL}) WHERE {_FULL_KEY_SQL} "
+        f"GROUP BY file_name, order_id, customer_id, product_id HAVING count(*) > 1"
+        if twice
+        else ""
+    )
+    return f"""
+SELECT file_name, landing_path, landed_at FROM ({_LAYOUTS_SQL})
+WHERE bronze_ok AND p1 IS NOT NULL AND p2 IS NOT NULL AND p3 IS NOT NULL AND p4 IS NOT NULL AND p5 IS NOT NULL
+  AND p6 IS NOT NULL AND file_name NOT IN (SELECT file_name FROM ({_VIOLATIONS_SQL}){repeated})
+"""
+
+
+def chosen_file_sql(twice: bool = False) -> str:
+    """The default file of the single-file jobs: the latest landed one that loads cleanly."""
+    return f"SELECT file_name, landing_path, landed_at FROM ({loadable_sql(twice)}) ORDER BY landed_at DESC, file_name DESC LIMIT 1"
+
+
+def file_source_sql(twice: bool = False, load_time: str = "landed_at") -> str:
+    return f"""
+SELECT {FACT_COLS_SQL} FROM ({incoming_sql(load_time)})
+WHERE file_name = (SELECT file_name FROM ({chosen_file_sql(twice)}))
+"""
+
+
+MERGE_INSERT_SQL = f"""
+SELECT s.* FROM ({file_source_sql()}) s
+WHERE NOT EXISTS (SELECT 1 FROM fact_sales_base t WHERE {_on('t', 's')})
+"""
+
+_UPDATED = {"quantity", "price", "total_price", "order_date", "sys_hash"}
+
+
+def upsert_sql(target: str, source: str, move_partitions: bool = False) -> str:
+    """DuckDB form of the upsert of ``source`` rows into ``target`` rows (both relations with the fact's columns)."""
+    moved = {"Year", "Month"} if move_partitions else set()
+
+    def pick(c: str) -> str:
+        if c in _UPDATED or c in moved:
+            return f'CASE WHEN s.order_id IS NULL THEN t."{c}" ELSE s."{c}" END AS "{c}"'
+        if c == "sys_updated_at":
+            return 'CASE WHEN s.order_id IS NULL THEN t.sys_updated_at ELSE s.sys_imported_at END AS sys_updated_at'
+        return f't."{c}"'
+
+    return f"""
+SELECT {', '.join(pick(c) for c in FACT_COLUMNS)}
+FROM {target} t LEFT JOIN (SELECT * FROM {source} WHERE {_FULL_KEY_SQL}) s ON {_on('t', 's')}
+UNION ALL
+SELECT s.* FROM {source} s WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE {_on('t', 's')})
+"""
+
+
+MERGE_UPDATE_SQL = f"""
+SELECT {', '.join(
+    f's."{c}"' if c in _UPDATED else ('s.sys_imported_at AS sys_updated_at' if c == 'sys_updated_at' else f't."{c}"')
+    for c in FACT_COLUMNS)}
+FROM fact_sales_base t JOIN ({file_source_sql()}) s ON {_on('t', 's')}
+"""
