@@ -17,8 +17,10 @@ from lakeshore.functions.derive import month_of, year_of
 from lakeshore.functions.parsing import clean_date_text, lenient_date, lenient_double, lenient_int, lenient_long
 from lakeshore.operators.measures import customer_summary
 from lakeshore.operators.merge import has_full_key
+from lakeshore.operators.quality import REASON_ORDER, bad_rows, good_rows, with_reason
 from lakeshore.plans.inputs import landing_files, landing_sales, typed_landing
 from lakeshore.schemas import FACT_KEY, STANDARD_COLUMNS
+from lakeshore.session import fresh_folder
 
 # ---------------------------------------------------------------------------------------------------------------
 # DuckDB forms of the lenient typing rules, shared by the statements below.
@@ -437,3 +439,35 @@ WHERE k.files >= 2
 def customer_summary_from_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """The seven customer measures straight from every typed landing line, with no merge and no write."""
     return customer_summary(typed_landing(spark, source_dir))
+
+
+def quarantine_bad_rows(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Split every landing line into a clean typed table and a quarantine table of lines with an unparseable value
+    or a missing key part (with the first failing field as the reason); returns the quarantine as stored.
+
+    Both tables come from one pass over the lines, checked once and stored, so each line lands in exactly one."""
+    location = location or fresh_folder(spark, "quarantine")
+    checked_path = f"{location}/checked"
+    with_reason(landing_sales(spark, source_dir)).write.parquet(checked_path)
+    checked = spark.read.parquet(checked_path)
+    good_rows(checked).write.parquet(f"{location}/clean")
+    bad_rows(checked).write.parquet(f"{location}/quarantine")
+    return spark.read.parquet(f"{location}/quarantine")
+
+
+def _sql_bad(field: str) -> str:
+    typed = {"quantity": _sql_int(field, "INTEGER"), "price": _sql_double(field), "order_date": _sql_date(field)}.get(
+        field, _sql_int(field, "BIGINT")
+    )
+    if field in ("quantity", "price"):
+        return f"({field} IS NOT NULL AND ({typed}) IS NULL)"
+    return f"(({typed}) IS NULL)"
+
+
+QUARANTINE_BAD_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT file_name, order_id, customer_id, product_id, quantity, price, order_date,
+         CASE {' '.join(f"WHEN {_sql_bad(f)} THEN '{f}'" for f in REASON_ORDER)} END AS reason
+  FROM landing_sales
+) WHERE reason IS NOT NULL
+"""
