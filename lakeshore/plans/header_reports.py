@@ -60,3 +60,19 @@ def header_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 __all__ = ["header_collisions", "header_drift", "sanitize_column_names"]
+
+
+HEADER_DRIFT_SQL = """
+WITH h AS (
+  SELECT file_name,
+         list_transform(coalesce(string_split(header_line, ','), []),
+                        lambda x: regexp_replace(x, '[ ,;{}()\\n\\t=]', '', 'g')) AS names,
+         ['order_id', 'customer_id', 'product_id', 'quantity', 'price', 'order_date'] AS std
+  FROM landing_files
+)
+SELECT file_name,
+       list_filter(std, lambda c: NOT list_contains(names, c)) AS missing,
+       list_filter(names, lambda c: NOT list_contains(std, c)) AS extra,
+       len(list_filter(std, lambda c: NOT list_contains(names, c))) = 0 AND names[1:6] <> std AS reordered
+FROM h WHERE names <> std
+"""

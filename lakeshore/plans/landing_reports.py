@@ -471,3 +471,12 @@ SELECT * FROM (
   FROM landing_sales
 ) WHERE reason IS NOT NULL
 """
+
+
+CUSTOMER_SUMMARY_FROM_LANDING_SQL = f"""
+SELECT customer_id, count(DISTINCT order_id) AS total_orders, avg(price) AS avg_price,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, sum(total_price) AS revenue,
+       sum(quantity) / nullif(count(DISTINCT order_id), 0) AS avg_items_per_order,
+       avg(total_price) AS avg_price_per_order, avg(total_price / nullif(quantity, 0)) AS avg_price_per_product
+FROM ({TYPED_LANDING_SQL}) GROUP BY customer_id
+"""
