@@ -18,11 +18,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters trimmed from both ends before parsing a number: ASCII space, control characters and DEL.
-_EDGE_CONTROL = r"^[\x00-\x20\x7F]+|[\x00-\x20\x7F]+$"
+EDGE_CHARACTERS = "".join(chr(c) for c in range(0x00, 0x21)) + "\x7f"
 
 # Whole-text patterns of the accepted numeric forms (ASCII digits only).
 _INTEGER_TEXT = r"^[+-]?[0-9]*(\.[0-9]*)?$"
-_INTEGER_PART = r"^([+-]?)([0-9]*)"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _SPECIAL_TEXT = r"^[+-]?(NaN|Infinity)$"
 
@@ -37,31 +36,22 @@ def _col(c: Column | str) -> Column:
 
 def trim_controls(c: Column | str) -> Column:
     """Strip spaces, tabs and other ASCII control characters from both ends; inner characters stay."""
-    return F.regexp_replace(_col(c), _EDGE_CONTROL, "")
+    return F.trim(_col(c), F.lit(EDGE_CHARACTERS))
 
 
-def _lenient_integer(c: Column | str, target: str) -> Column:
-    text = trim_controls(c)
+def integer_from_trimmed(text: Column | str, target: str = "bigint") -> Column:
+    """The lenient integer rule on text already trimmed by ``trim_controls``; ``target`` is bigint or int."""
+    text = _col(text)
     well_formed = text.rlike(_INTEGER_TEXT) & ~text.isin("", "+", "-")
-    sign = F.regexp_extract(text, _INTEGER_PART, 1)
-    digits = F.regexp_extract(text, _INTEGER_PART, 2)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
+    # The sign and digits before the point; a bare sign or nothing (as in '.5') means zero.
+    whole = F.substring_index(text, ".", 1)
+    whole = F.when(whole.isin("", "+", "-"), F.concat(whole, F.lit("0"))).otherwise(whole)
     return F.when(well_formed, whole.try_cast(target))
 
 
-def lenient_long(c: Column | str) -> Column:
-    """Parse an id to a 64-bit integer: ``' 7 '`` is 7, ``'-2.7'`` is -2, ``'.5'`` is 0, junk is NULL."""
-    return _lenient_integer(c, "bigint")
-
-
-def lenient_int(c: Column | str) -> Column:
-    """Parse a quantity to a 32-bit integer by the same rule; values beyond 32 bits are NULL."""
-    return _lenient_integer(c, "int")
-
-
-def lenient_double(c: Column | str) -> Column:
-    """Parse a price: ``'00.0'`` is 0.0, ``'1e2'`` is 100.0, ``'NaN'`` is NaN; ``'1,5'`` or ``'12 EUR'`` are NULL."""
-    text = trim_controls(c)
+def double_from_trimmed(text: Column | str) -> Column:
+    """The lenient double rule on text already trimmed by ``trim_controls``."""
+    text = _col(text)
     special = (
         F.when(text.endswith("NaN"), F.lit(float("nan")))
         .when(text.startswith("-"), F.lit(float("-inf")))
@@ -74,6 +64,27 @@ def lenient_double(c: Column | str) -> Column:
     )
 
 
+def date_from_cleaned(cleaned: Column | str) -> Column:
+    """The lenient date rule on text already cleaned by ``clean_date_text``."""
+    cleaned = _col(cleaned)
+    return F.when(cleaned.rlike(_DATE_TEXT), cleaned.try_cast("date"))
+
+
+def lenient_long(c: Column | str) -> Column:
+    """Parse an id to a 64-bit integer: ``' 7 '`` is 7, ``'-2.7'`` is -2, ``'.5'`` is 0, junk is NULL."""
+    return integer_from_trimmed(trim_controls(c), "bigint")
+
+
+def lenient_int(c: Column | str) -> Column:
+    """Parse a quantity to a 32-bit integer by the same rule; values beyond 32 bits are NULL."""
+    return integer_from_trimmed(trim_controls(c), "int")
+
+
+def lenient_double(c: Column | str) -> Column:
+    """Parse a price: ``'00.0'`` is 0.0, ``'1e2'`` is 100.0, ``'NaN'`` is NaN; ``'1,5'`` or ``'12 EUR'`` are NULL."""
+    return double_from_trimmed(trim_controls(c))
+
+
 def clean_date_text(c: Column | str) -> Column:
     """Delete every character but ASCII digits and ``-`` (this removes trailing semicolons and slashes)."""
     return F.regexp_replace(_col(c), _NOT_DATE_CHAR, "")
@@ -85,5 +96,4 @@ def lenient_date(c: Column | str) -> Column:
     Cleaning loses some readable dates on purpose: ``'2024/03/05'`` becomes ``'20240305'`` and a date with a time
     gains its digits, so both give NULL, as do impossible days.
     """
-    cleaned = clean_date_text(c)
-    return F.when(cleaned.rlike(_DATE_TEXT), cleaned.try_cast("date"))
+    return date_from_cleaned(clean_date_text(c))

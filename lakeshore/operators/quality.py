@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.operators.transforms import TYPED_COLUMNS, typed_sales_columns
+from lakeshore.operators.transforms import TYPED_COLUMNS, type_sales
 from lakeshore.schemas import STANDARD_COLUMNS
 
 # Fields checked, in the order that decides the reported reason.
@@ -22,9 +22,7 @@ RAW_COLUMNS = ["file_name", *STANDARD_COLUMNS]
 
 def with_reason(lines: DataFrame) -> DataFrame:
     """Raw lines with their typed values (prefixed ``typed_``) and ``reason``: the first failing field, or NULL."""
-    typed = typed_sales_columns(*[F.col(c) for c in STANDARD_COLUMNS])
-    named = dict(zip(TYPED_COLUMNS, typed))
-    rows = lines.select(*RAW_COLUMNS, *[c.alias(f"typed_{name}") for name, c in named.items()])
+    rows = type_sales(lines, keep_before=RAW_COLUMNS, output_prefix="typed_")
     failing: dict[str, Column] = {
         "order_id": F.col("typed_order_id").isNull(),
         "customer_id": F.col("typed_customer_id").isNull(),

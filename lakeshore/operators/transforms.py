@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.derive import line_total, month_of, never_updated, row_hash, year_of
 from lakeshore.functions.names import check_no_collisions, clean_name
-from lakeshore.functions.parsing import lenient_date, lenient_double, lenient_int, lenient_long
+from lakeshore.functions.parsing import (
+    clean_date_text,
+    date_from_cleaned,
+    double_from_trimmed,
+    integer_from_trimmed,
+    trim_controls,
+)
 from lakeshore.schemas import STANDARD_COLUMNS
 from lakeshore.session import shared_root
 
@@ -31,34 +37,45 @@ def with_lineage(df: DataFrame, source: str, at: Column | None = None) -> DataFr
     return df.withColumns({"sys_imported_at": loaded_at.cast("timestamp"), "sys_imported_from": F.lit(source)})
 
 
-def typed_sales_columns(
-    order_id: Column, customer_id: Column, product_id: Column, quantity: Column, price: Column, order_date: Column
-) -> list[Column]:
-    """The typed silver columns from raw text: ids, quantity, price, line total, date and fingerprint."""
-    typed = {
-        "order_id": lenient_long(order_id),
-        "customer_id": lenient_long(customer_id),
-        "product_id": lenient_long(product_id),
-        "quantity": lenient_int(quantity),
-        "price": lenient_double(price),
-        "order_date": lenient_date(order_date),
-    }
-    typed["total_price"] = line_total(typed["quantity"], typed["price"])
-    typed["sys_hash"] = row_hash(*[typed[c] for c in HASHED_COLUMNS])
-    return [typed[c].alias(c) for c in TYPED_COLUMNS]
-
-
-def type_sales(df: DataFrame, keep_before: list[str] | None = None, keep_after: list[str] | None = None) -> DataFrame:
-    """Type the six raw business columns of ``df`` by the lenient rules; no row is dropped.
-
-    ``keep_before`` and ``keep_after`` name columns carried along unchanged before and after the typed ones
-    (such as the source file name, or the lineage columns).
+def type_sales(
+    df: DataFrame,
+    keep_before: list[str] | None = None,
+    keep_after: list[str] | None = None,
+    output_prefix: str = "",
+) -> DataFrame:
+    """Type the six raw business columns of ``df`` by the lenient rules, derive the line total and fingerprint;
+    no row is dropped.
+
+    ``keep_before`` and ``keep_after`` name columns carried along unchanged before and after the typed ones (such
+    as the source file name, or the lineage columns); ``output_prefix`` renames the typed columns.
+
+    The work is split into steps (trimmed text, values, total, fingerprint) that each compute an expression once:
+    the optimizer does not merge a step into the next when that would repeat a costly expression, so every
+    regular expression runs once per value.
     """
-    raw = [F.col(c) for c in STANDARD_COLUMNS]
-    return df.select(
-        *[F.col(c) for c in keep_before or []],
-        *typed_sales_columns(*raw),
-        *[F.col(c) for c in keep_after or []],
+    before, after = keep_before or [], keep_after or []
+    carried = list(dict.fromkeys(before + after))
+    numeric = STANDARD_COLUMNS[:5]
+    texts = df.select(
+        *[F.col(c) for c in carried],
+        *[trim_controls(c).alias(f"_t_{c}") for c in numeric],
+        clean_date_text("order_date").alias("_t_order_date"),
+    )
+    values = texts.select(
+        *[F.col(c) for c in carried],
+        integer_from_trimmed("_t_order_id", "bigint").alias("_v_order_id"),
+        integer_from_trimmed("_t_customer_id", "bigint").alias("_v_customer_id"),
+        integer_from_trimmed("_t_product_id", "bigint").alias("_v_product_id"),
+        integer_from_trimmed("_t_quantity", "int").alias("_v_quantity"),
+        double_from_trimmed("_t_price").alias("_v_price"),
+        date_from_cleaned("_t_order_date").alias("_v_order_date"),
+    )
+    totals = values.withColumn("_v_total_price", line_total("_v_quantity", "_v_price"))
+    hashed = totals.withColumn("_v_sys_hash", row_hash(*[f"_v_{c}" for c in HASHED_COLUMNS]))
+    return hashed.select(
+        *[F.col(c) for c in before],
+        *[F.col(f"_v_{c}").alias(f"{output_prefix}{c}") for c in TYPED_COLUMNS],
+        *[F.col(c) for c in after],
     )
 
 

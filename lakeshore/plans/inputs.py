@@ -18,12 +18,20 @@ def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores (a table stored as one small file
+    with one row group) so the per-row typing work uses every core. A large table already scans as many splits
+    and is left alone, so this never adds a shuffle at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_input(spark, source_dir, "landing_files")
 
 
 def landing_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_input(spark, source_dir, "landing_sales")
+    return spread(read_input(spark, source_dir, "landing_sales"))
 
 
 def batch_runs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -33,7 +41,7 @@ def batch_runs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_base(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored gold fact, columns in the fact's own order."""
-    return read_input(spark, source_dir, "fact_sales_base").select(*FACT_COLUMNS)
+    return spread(read_input(spark, source_dir, "fact_sales_base").select(*FACT_COLUMNS))
 
 
 def typed_landing(spark: SparkSession, source_dir: str) -> DataFrame:

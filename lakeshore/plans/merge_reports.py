@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.headers import fields_by_header, file_layouts
 from lakeshore.operators.merge import has_full_key, inserts, keyed, unkeyed, updates
-from lakeshore.operators.transforms import typed_sales_columns, with_update_marker, with_year_month
+from lakeshore.operators.transforms import TYPED_COLUMNS, type_sales, with_update_marker, with_year_month
 from lakeshore.plans.inputs import fact_base, landing_files, landing_sales
 from lakeshore.plans.landing_reports import typed_lines_sql
 from lakeshore.schemas import FACT_COLUMNS, FACT_KEY, PARTITION_COLUMNS, STANDARD_COLUMNS
@@ -26,9 +26,9 @@ def incoming(listing: DataFrame, lines: DataFrame, load_time: Column | None = No
     update marker. Columns: file_name, then the fact's columns."""
     picked = fields_by_header(lines, file_layouts(listing))
     at = load_time if load_time is not None else F.col("landed_at")
-    typed = picked.select(
+    typed = type_sales(picked, keep_before=["file_name"], keep_after=["landing_path", "landed_at"]).select(
         "file_name",
-        *typed_sales_columns(*[F.col(c) for c in STANDARD_COLUMNS]),
+        *TYPED_COLUMNS,
         at.cast("timestamp").alias("sys_imported_at"),
         F.col("landing_path").alias("sys_imported_from"),
     )
