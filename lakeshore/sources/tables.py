@@ -67,11 +67,12 @@ def ensure_partitioned_table(
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Rewrite exactly the partitions that ``df`` has rows for; all other stored partitions stay as they are.
 
-    Rows are first repartitioned by the partition columns so each partition directory is written by few tasks
-    instead of by every task (which would leave a small file per task per partition).
+    Rows are rebalanced by the partition columns first: adaptive execution then gives each partition directory
+    few tasks (not one small file per task per partition), splits a very large partition over several tasks, and
+    merges small ones.
     """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -81,8 +82,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Write a whole table laid out by the partition columns, replacing what was stored."""
-    df.repartition(*partition_by).write.format(fmt).mode("overwrite").partitionBy(*partition_by).save(path)
+    """Write a whole table laid out by the partition columns, replacing what was stored (rebalanced as above)."""
+    df.hint("rebalance", *partition_by).write.format(fmt).mode("overwrite").partitionBy(*partition_by).save(path)
 
 
 def _quote(name: str) -> str:
