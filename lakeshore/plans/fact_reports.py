@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.derive import month_of, row_hash, year_of
+from lakeshore.operators.measures import bounded_distinct_count
 from lakeshore.operators.measures import customer_summary as summarize_customers
 from lakeshore.operators.measures import product_summary as summarize_products
 from lakeshore.operators.transforms import HASHED_COLUMNS, preview, rank_by, with_position
@@ -225,17 +226,15 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_customers_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct customers per product (HyperLogLog++, 1% relative standard deviation)."""
-    return fact_base(spark, source_dir).groupBy("product_id").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_SKETCH_RSD).alias("approx_customers")
-    )
+    """Estimated distinct customers per product: a 1% sketch, exact for products with few customers."""
+    return bounded_distinct_count(fact_base(spark, source_dir), "product_id", "customer_id", "approx_customers",
+                                  DISTINCT_SKETCH_RSD)
 
 
 def approx_orders_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct orders per customer (HyperLogLog++, 1% relative standard deviation)."""
-    return fact_base(spark, source_dir).groupBy("customer_id").agg(
-        F.approx_count_distinct("order_id", DISTINCT_SKETCH_RSD).alias("approx_orders")
-    )
+    """Estimated distinct orders per customer: a 1% sketch, exact for customers with few orders."""
+    return bounded_distinct_count(fact_base(spark, source_dir), "customer_id", "order_id", "approx_orders",
+                                  DISTINCT_SKETCH_RSD)
 
 
 def approx_line_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
