@@ -22,7 +22,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -327,7 +327,8 @@ def replay(
         spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.parquet(
             f"{state_dir}/ledger/block-{number:05d}-{uuid.uuid4().hex[:8]}"
         )
-        ledger.extend(spark.createDataFrame(entries, LEDGER_SCHEMA).collect())
+        names = [f.name for f in LEDGER_SCHEMA.fields]
+        ledger.extend(Row(**dict(zip(names, e))) for e in entries)
     return sorted(ledger, key=lambda r: r["position"])
 
 
