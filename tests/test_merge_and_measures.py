@@ -5,11 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeshore.operators.measures import customer_summary, product_summary
 from lakeshore.operators.merge import CardinalityViolation, check_cardinality, inserts, upsert
-from lakeshore.schemas import FACT_COLUMNS, FACT_SCHEMA
+from lakeshore.schemas import FACT_SCHEMA
 
 T0 = dt.datetime(2024, 1, 1, 8, 0, 0)
 T1 = dt.datetime(2024, 6, 1, 8, 0, 0)
@@ -26,10 +25,6 @@ def _df(spark, rows):
     return spark.createDataFrame(rows, FACT_SCHEMA)
 
 
-def _rows(df):
-    return sorted((tuple(r) for r in df.select(*FACT_COLUMNS).collect()), key=repr)
-
-
 def test_insert_update_keep(spark):
     stored = _df(spark, [_row(1, 10, 100), _row(2, 10, 100, q=5), _row(3, 10, 100, price=None)])
     incoming = _df(spark, [
@@ -130,4 +125,3 @@ def test_positions_are_dense_and_follow_the_order(spark, small):
     assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
     revenues = [r["revenue"] for r in rows if r["revenue"] is not None]
     assert revenues == sorted(revenues, reverse=True)
-    assert F is not None

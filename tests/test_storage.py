@@ -8,7 +8,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeshore.plans.layers import load_gold
 from lakeshore.schemas import FACT_SCHEMA, PARTITION_COLUMNS, SILVER_SCHEMA, WAREHOUSE_CUSTOMER_SUMMARY_TYPES
@@ -119,4 +118,3 @@ def test_publish_tries_every_table_then_fails(spark):
         publish(spark, tables, flaky)
     assert calls == ["first", "second"]
     assert spark.read.parquet(f"{root}/second").count() == 4
-    assert F is not None
