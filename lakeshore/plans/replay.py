@@ -36,8 +36,9 @@ from lakeshore.schemas import FACT_COLUMNS, FACT_KEY, FACT_SCHEMA, PARTITION_COL
 from lakeshore.session import fresh_folder
 from lakeshore.sources.tables import read_table, write_partitioned
 
-# Runs applied per block: each block is one set-based job and one fact version written.
-DEFAULT_BLOCK_RUNS = 100
+# Runs applied per block: each block is one set-based job and one full fact version written, so fewer, larger
+# blocks are cheaper (a year of daily runs fits one block); smaller blocks lose less work to a stop.
+DEFAULT_BLOCK_RUNS = 400
 
 APPLICATION_SCHEMA = T.StructType(
     [
