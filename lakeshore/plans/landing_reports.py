@@ -405,14 +405,17 @@ def cross_batch_resends(spark: SparkSession, source_dir: str) -> DataFrame:
     per_value = typed.groupBy("file_name", *FACT_KEY, "quantity", "price", "order_date").agg(F.count(F.lit(1)).alias("n"))
     with_time = per_value.join(listing, "file_name", "left")
     arrival = F.struct("landed_at", "file_name")
+    values = F.struct("quantity", "price", "order_date")
     per_key = with_time.groupBy(*FACT_KEY).agg(
         F.count_distinct("file_name").alias("files"),
         F.min(arrival).getField("file_name").alias("first_file"),
         F.max(arrival).getField("file_name").alias("last_file"),
-        F.count_distinct(F.struct("quantity", "price", "order_date")).alias("_values"),
+        # All copies agree exactly when the smallest and largest value triple are the same (NULLs compare equal).
+        F.min(values).alias("_low"),
+        F.max(values).alias("_high"),
     )
     return per_key.where("files >= 2").select(
-        *FACT_KEY, "files", "first_file", "last_file", (F.col("_values") > 1).alias("changed")
+        *FACT_KEY, "files", "first_file", "last_file", (~F.col("_low").eqNullSafe(F.col("_high"))).alias("changed")
     )
 
 
