@@ -125,3 +125,18 @@ def test_positions_are_dense_and_follow_the_order(spark, small):
     assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
     revenues = [r["revenue"] for r in rows if r["revenue"] is not None]
     assert revenues == sorted(revenues, reverse=True)
+
+
+def test_summary_as_sql_over_a_view_matches(spark):
+    from lakeshore.sources.tables import query
+
+    sql = """
+    WITH lines AS (SELECT * FROM tb_sales)
+    SELECT customer_id, COUNT(DISTINCT order_id) AS total_orders, AVG(price) AS avg_price,
+           CAST(SUM(quantity) AS BIGINT) AS total_quantity, SUM(total_price) AS revenue,
+           try_divide(SUM(quantity), COUNT(DISTINCT order_id)) AS avg_items_per_order,
+           AVG(total_price) AS avg_price_per_order, AVG(try_divide(total_price, quantity)) AS avg_price_per_product
+    FROM lines GROUP BY customer_id ORDER BY SUM(total_price) DESC NULLS LAST, customer_id
+    """
+    via_sql = [tuple(r) for r in query(spark, sql, tb_sales=_small(spark)).collect()]
+    assert via_sql == [tuple(r) for r in customer_summary(_small(spark)).collect()]
