@@ -448,11 +448,10 @@ def quarantine_bad_rows(spark: SparkSession, source_dir: str, location: str | No
     """Split every landing line into a clean typed table and a quarantine table of lines with an unparseable value
     or a missing key part (with the first failing field as the reason); returns the quarantine as stored.
 
-    Both tables come from one pass over the lines, checked once and stored, so each line lands in exactly one."""
+    The reason is a function of the line alone, so the two writes split the lines exactly: each line lands in one
+    table, and neither write needs a stored copy of the checked lines."""
     location = location or fresh_folder(spark, "quarantine")
-    checked_path = f"{location}/checked"
-    with_reason(landing_sales(spark, source_dir)).write.parquet(checked_path)
-    checked = spark.read.parquet(checked_path)
+    checked = with_reason(landing_sales(spark, source_dir))
     good_rows(checked).write.parquet(f"{location}/clean")
     bad_rows(checked).write.parquet(f"{location}/quarantine")
     return spark.read.parquet(f"{location}/quarantine")

@@ -51,3 +51,16 @@ def test_preview_rows_are_actual_rows(spark, small):
     shown = fact_reports.preview_rows(spark, small)
     assert shown.count() == 10
     assert shown.exceptAll(fact_base(spark, small)).count() == 0
+
+
+def test_quarantine_and_clean_rows_hold_every_line_once(spark, odd):
+    import tempfile
+
+    from lakeshore.plans.inputs import landing_sales
+    from lakeshore.plans.landing_reports import quarantine_bad_rows
+
+    location = tempfile.mkdtemp(prefix="quarantine-")
+    bad = quarantine_bad_rows(spark, odd, location)
+    clean = spark.read.parquet(f"{location}/clean")
+    assert bad.count() + clean.count() == landing_sales(spark, odd).count()
+    assert clean.where("order_id IS NULL OR customer_id IS NULL OR product_id IS NULL OR order_date IS NULL").count() == 0
