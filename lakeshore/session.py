@@ -39,11 +39,16 @@ def build_session(app_name: str = "lakeshore", master: str | None = None, shuffl
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide work folder: ``spark.checkpoint.dir``, set to a fresh local folder only when unset."""
+    """The cluster-wide work folder: ``spark.checkpoint.dir``.
+
+    Only a local session (one machine, as in tests) gets a fresh local folder when the setting is unset; on a
+    cluster a machine-local folder would not be visible to the executors, so the setting is required there."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster (e.g. on the object store)")
         root = tempfile.mkdtemp(prefix="lakeshore-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
