@@ -297,3 +297,36 @@ def fact_partition_roundtrip(spark: SparkSession, source_dir: str, location: str
 
 
 FACT_PARTITION_ROUNDTRIP_SQL = "SELECT * FROM fact_sales_base"
+
+
+def partition_skew_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per stored Year/Month partition: rows, revenue, the partition's share of all fact rows, and the largest
+    customer's share of the partition's rows — the numbers that decide partition sizes and where salting pays off.
+
+    Rows are counted per (partition, customer) first (partial aggregation keeps a hot customer cheap); the largest
+    customer per partition is a max over those counts, not a sort."""
+    fact = fact_base(spark, source_dir)
+    per_customer = fact.groupBy(*PARTITION_COLUMNS, "customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_price").alias("rev")
+    )
+    per_partition = per_customer.groupBy(*PARTITION_COLUMNS).agg(
+        F.sum("n").alias("rows"), F.sum("rev").alias("revenue"), F.max("n").alias("top_customer_rows")
+    )
+    total = fact.count()
+    return per_partition.select(
+        *PARTITION_COLUMNS,
+        F.col("rows").cast("bigint").alias("rows"),
+        "revenue",
+        (F.col("rows") / F.lit(total)).alias("share_of_rows"),
+        (F.col("top_customer_rows") / F.col("rows")).alias("top_customer_share"),
+    )
+
+
+PARTITION_SKEW_REPORT_SQL = """
+WITH per_customer AS (
+  SELECT "Year", "Month", customer_id, count(*) AS n, sum(total_price) AS rev FROM fact_sales_base GROUP BY ALL
+)
+SELECT "Year", "Month", CAST(sum(n) AS BIGINT) AS rows, sum(rev) AS revenue,
+       sum(n) / (SELECT count(*) FROM fact_sales_base) AS share_of_rows, max(n) / sum(n) AS top_customer_share
+FROM per_customer GROUP BY "Year", "Month"
+"""

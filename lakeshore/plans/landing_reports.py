@@ -482,3 +482,30 @@ SELECT customer_id, count(DISTINCT order_id) AS total_orders, avg(price) AS avg_
        avg(total_price) AS avg_price_per_order, avg(total_price / nullif(quantity, 0)) AS avg_price_per_product
 FROM ({TYPED_LANDING_SQL}) GROUP BY customer_id
 """
+
+
+def landing_file_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing file: data lines, characters of raw field text, and the file's share of all landing lines — to
+    spot hot files and size partitions before a load. Files with no lines appear with zeros."""
+    lines = landing_sales(spark, source_dir)
+    text = sum((F.coalesce(F.length(c), F.lit(0)) for c in [*STANDARD_COLUMNS, "extra_field"]), F.lit(0))
+    per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"), F.sum(text).alias("chars"))
+    total = lines.count()
+    listed = landing_files(spark, source_dir).select("file_name").join(per_file, "file_name", "left")
+    return listed.select(
+        "file_name",
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce("chars", F.lit(0)).cast("bigint").alias("chars"),
+        (F.coalesce("lines", F.lit(0)) / F.lit(total)).alias("share_of_lines"),
+    )
+
+
+LANDING_FILE_SIZES_SQL = """
+SELECT f.file_name, count(s.file_name) AS lines,
+       CAST(coalesce(sum(coalesce(length(s.order_id), 0) + coalesce(length(s.customer_id), 0)
+           + coalesce(length(s.product_id), 0) + coalesce(length(s.quantity), 0) + coalesce(length(s.price), 0)
+           + coalesce(length(s.order_date), 0) + coalesce(length(s.extra_field), 0)), 0) AS BIGINT) AS chars,
+       count(s.file_name) / (SELECT count(*) FROM landing_sales) AS share_of_lines
+FROM landing_files f LEFT JOIN landing_sales s ON s.file_name = f.file_name
+GROUP BY f.file_name
+"""
