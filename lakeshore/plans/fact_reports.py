@@ -330,3 +330,48 @@ SELECT "Year", "Month", CAST(sum(n) AS BIGINT) AS rows, sum(rev) AS revenue,
        sum(n) / (SELECT count(*) FROM fact_sales_base) AS share_of_rows, max(n) / sum(n) AS top_customer_share
 FROM per_customer GROUP BY "Year", "Month"
 """
+
+
+def customer_activity_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order month (from the order date; NULL dates one group): distinct customers, distinct orders, revenue,
+    and how many customers ordered for the first time that month (new) or had ordered before (returning).
+
+    Work is per (month, customer) first, so a hot customer is one row per month; a customer's first month is a
+    minimum over those rows."""
+    fact = fact_base(spark, source_dir).withColumn("order_month", F.trunc("order_date", "month"))
+    per_month = fact.groupBy("order_month").agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("total_price").alias("revenue")
+    )
+    active = fact.where(F.col("customer_id").isNotNull()).groupBy("order_month", "customer_id").agg(F.lit(1).alias("_one"))
+    first = active.where(F.col("order_month").isNotNull()).groupBy("customer_id").agg(F.min("order_month").alias("_first"))
+    flagged = active.join(first, "customer_id", "left").groupBy("order_month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(F.col("order_month") == F.col("_first"), 1)).alias("new_customers"),
+    )
+    joined = per_month.join(flagged, per_month["order_month"].eqNullSafe(flagged["order_month"]), "left").select(
+        per_month["order_month"], "customers", "new_customers", "orders", "revenue"
+    )
+    return joined.select(
+        "order_month",
+        F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
+        F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
+        (F.coalesce("customers", F.lit(0)) - F.coalesce("new_customers", F.lit(0))).cast("bigint").alias(
+            "returning_customers"
+        ),
+        F.col("orders").cast("bigint").alias("orders"),
+        "revenue",
+    )
+
+
+CUSTOMER_ACTIVITY_BY_MONTH_SQL = """
+WITH f AS (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS order_month FROM fact_sales_base),
+active AS (SELECT DISTINCT order_month, customer_id FROM f WHERE customer_id IS NOT NULL),
+first AS (SELECT customer_id, min(order_month) AS first_month FROM active WHERE order_month IS NOT NULL GROUP BY 1),
+flags AS (SELECT a.order_month, count(*) AS customers,
+                 count(*) FILTER (WHERE a.order_month = fi.first_month) AS new_customers
+          FROM active a LEFT JOIN first fi USING (customer_id) GROUP BY a.order_month),
+months AS (SELECT order_month, count(DISTINCT order_id) AS orders, sum(total_price) AS revenue FROM f GROUP BY 1)
+SELECT m.order_month, coalesce(fl.customers, 0) AS customers, coalesce(fl.new_customers, 0) AS new_customers,
+       coalesce(fl.customers, 0) - coalesce(fl.new_customers, 0) AS returning_customers, m.orders, m.revenue
+FROM months m LEFT JOIN flags fl ON m.order_month IS NOT DISTINCT FROM fl.order_month
+"""
