@@ -112,7 +112,7 @@ def touched_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     source_keys = keyed(source).select("file_name", *FACT_KEY).distinct()
     matched_parts = fact.join(source_keys, FACT_KEY, "inner").select("file_name", *PARTITION_COLUMNS)
     new_parts = (
-        keyed(source).join(fact.select(*FACT_KEY).distinct(), FACT_KEY, "left_anti").select("file_name", *PARTITION_COLUMNS)
+        keyed(source).join(fact.select(*FACT_KEY), FACT_KEY, "left_anti").select("file_name", *PARTITION_COLUMNS)
     )
     unkeyed_parts = unkeyed(source).select("file_name", *PARTITION_COLUMNS)
     return matched_parts.unionByName(new_parts).unionByName(unkeyed_parts).distinct()

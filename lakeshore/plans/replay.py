@@ -136,12 +136,15 @@ def decide_block(fact: DataFrame, source: DataFrame, apps: list, accepted: set[s
         return {a["position"]: False for a in apps}
     src = keyed(source.where(F.col("file_name").isin(files)))
     repeated = src.groupBy("file_name", *FACT_KEY).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    stored_keys = keyed(fact).select(*FACT_KEY).distinct()
     # One job finds both reasons a file can fail: a repeated key already stored (earlier_file NULL), or a repeated
-    # key held by another file, which fails it if that file was applied earlier.
-    in_fact = repeated.join(stored_keys, FACT_KEY, "left_semi").select("file_name", F.lit(None).cast("string").alias("earlier_file"))
-    held = src.select(F.col("file_name").alias("earlier_file"), *FACT_KEY).distinct()
-    in_files = repeated.join(held, FACT_KEY).select("file_name", "earlier_file")
+    # key held by another file, which fails it if that file was applied earlier. Repeated keys are few, so both
+    # sides are first cut down to them by semi joins (which can broadcast the repeated keys) before any distinct.
+    repeated_keys = repeated.select(*FACT_KEY)
+    in_fact = repeated.join(keyed(fact).select(*FACT_KEY), FACT_KEY, "left_semi").select(
+        "file_name", F.lit(None).cast("string").alias("earlier_file")
+    )
+    held = src.select(F.col("file_name").alias("earlier_file"), *FACT_KEY).join(repeated_keys, FACT_KEY, "left_semi")
+    in_files = repeated.join(held.distinct(), FACT_KEY).select("file_name", "earlier_file")
     hits_fact: set[str] = set()
     blockers: dict[str, set[str]] = {}
     for p in in_fact.unionByName(in_files).distinct().collect():
@@ -184,7 +187,7 @@ def apply_block(fact: DataFrame, source: DataFrame, applied: DataFrame) -> tuple
         return F.col(c)
 
     stored_k = keyed(fact)
-    stored_keys = stored_k.select(*FACT_KEY).distinct()
+    stored_keys = stored_k.select(*FACT_KEY)
     kept = stored_k.join(per_key, FACT_KEY, "left")
     kept = kept.select(*[assign(c, F.col("last").isNotNull()) for c in FACT_COLUMNS])
     fresh = ev_k.join(per_key, FACT_KEY).where(F.col("position") == F.col("first")).join(stored_keys, FACT_KEY, "left_anti")
