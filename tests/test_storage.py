@@ -118,3 +118,30 @@ def test_publish_tries_every_table_then_fails(spark):
         publish(spark, tables, flaky)
     assert calls == ["first", "second"]
     assert spark.read.parquet(f"{root}/second").count() == 4
+
+
+def test_layer_names_read_what_was_last_written(spark, small):
+    from lakeshore.plans.daily import register_layer_tables
+    from lakeshore.plans.inputs import fact_base
+
+    rows = {(r["namespace"].rsplit("_", 1)[1], r["table_name"]): r["row_count"] for r in register_layer_tables(spark, small).collect()}
+    assert set(rows) == {("bronze", "tb_sales"), ("silver", "tb_sales"), ("gold", "tb_fact_sales"),
+                         ("gold", "tb_customer_summary"), ("gold", "tb_product_summary")}
+    assert rows[("bronze", "tb_sales")] == rows[("silver", "tb_sales")] > 0
+    assert rows[("gold", "tb_fact_sales")] >= fact_base(spark, small).count()
+
+
+def test_daily_run_with_a_missing_file_writes_nothing(spark, small):
+    from lakeshore.plans.daily import run_daily_batch
+    from lakeshore.plans.inputs import batch_runs, landing_files
+    from lakeshore.plans.runlog import resolve_batch_files
+    from lakeshore.sources.batches import MissingFileError
+
+    resolved = resolve_batch_files(batch_runs(spark, small), landing_files(spark, small))
+    absent = resolved.join(landing_files(spark, small).select("file_name"), "file_name", "left_anti").first()
+    if absent is None:
+        pytest.skip("every run's file is in the landing folder")
+    lake = tempfile.mkdtemp(prefix="missing-") + "/lake"
+    with pytest.raises(MissingFileError):
+        run_daily_batch(spark, small, run_id=absent["run_id"], lake=lake)
+    assert not os.path.exists(lake)
