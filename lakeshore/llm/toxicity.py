@@ -83,6 +83,12 @@ class Weights(dict):
         return weight
 
 
+def _distance(place: int, places: list[int]) -> int:
+    """From a place to the nearest of the (sorted) places."""
+    after = bisect_left(places, place)
+    return min(abs(place - other) for other in places[max(0, after - 1) : after + 1])
+
+
 def features(text: str, weights: Weights) -> list[float]:
     """The values named by ``FEATURES``."""
     words = WORDS.findall(text.lower())
@@ -90,7 +96,7 @@ def features(text: str, weights: Weights) -> list[float]:
     hits = [i for i, weight in enumerate(found) if weight]
     n, size = max(len(words), 1), max(len(text), 1)
     you = [i for i, word in enumerate(words) if word in SECOND_PERSON]
-    near = min((abs(i - j) for i in hits for j in you[max(0, (at := bisect_left(you, i)) - 1) : at + 1]), default=n)
+    near = min((_distance(i, you) for i in hits), default=n) if you else n
     odd = OBFUSCATED.findall(text)
     plain = [re.sub(r"[\W_]", "", word.lower().translate(LOOKALIKES)) for word in odd]
     return [
