@@ -139,13 +139,15 @@ def mix(queued: DataFrame, sizes: DataFrame, curriculum: Sequence[Schedule] = CU
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the mix takes, in training order (documents not used come first).
+    """How many words of each document the mix takes, in training order (documents not used come last).
 
     Sources weigh 3, 1 and 2 in turn and share 150% of all words; none is used more than twice."""
     sizes = stored(queue(read_corpus(spark, folder, "documents"), ["doc_id"]), "mix-sizes")
     mixed = mix(sizes, sizes)
     first = F.try_element_at(F.col("uses.position"), F.lit(1))
-    return mixed.select("document.doc_id", "size", "source_size", "target", "taken", first.alias("position")).orderBy("position")
+    return mixed.select("document.doc_id", "size", "source_size", "target", "taken", first.alias("position")).orderBy(
+        F.coalesce("position", 1 + F.abs(F.xxhash64("doc_id") / 2**63))
+    )
 
 
 def training_order(documents: DataFrame) -> DataFrame:
