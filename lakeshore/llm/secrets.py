@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from lakeshore.llm.tables import read_corpus, stored
+from lakeshore.llm.tables import read_corpus, small_batches, stored
 from lakeshore.session import fresh_folder
 
 
@@ -105,8 +105,8 @@ def scan_new_blobs(seen: DataFrame, ledger: str, rules: Sequence[Rule] = RULES)
     """Scan the blobs of ``seen`` (see :func:`versions`) that the ledger lacks under these rules, and add them."""
     known = read_ledger(seen.sparkSession, ledger, rules).select("blob")
     new = (
-        seen.select("blob", "suspect").join(known, "blob", "left_anti")
-        .groupBy("blob").agg(F.first("suspect").alias("suspect"))
+        seen.groupBy("blob").agg(F.first("suspect").alias("suspect"))
+        .join(known, "blob", "left_anti")
     )
     scanned = new.where("suspect IS NOT NULL").select("blob", _scanner(rules)("suspect").alias("findings"))
     clean = new.where("suspect IS NULL").select("blob", F.array().cast(FINDINGS).alias("findings"))
@@ -120,6 +120,7 @@ def scan_new_blobs(seen: DataFrame, ledger: str, rules: Sequence[Rule] = RULES)
 def findings(documents: DataFrame, carry: Sequence[str], ledger: str | None = None, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
     """For every row of ``documents``, the carried columns as the struct ``document`` and the ``findings`` of its
     blob. Without a ledger a new one is begun in the shared folder."""
+    small_batches(documents.sparkSession)
     rules = tuple(rules)
     ledger = ledger or fresh_folder(documents.sparkSession, "secret-ledger")
     seen = versions(documents, carry, text, rules)

@@ -10,11 +10,20 @@ from lakeshore.session import fresh_folder
 #: A word: a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: The setting for the rows that a Python worker gets at a time, and its default.
+BATCH_ROWS = ("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand Python workers few texts at a time, as some are very long; a setting made by the user stays."""
+    if spark.conf.get(BATCH_ROWS[0]) == BATCH_ROWS[1]:
+        spark.conf.set(BATCH_ROWS[0], "256")
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a result as Parquet to a new shared folder and read it back: later steps neither compute it again nor
     lose it with an executor."""
