@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from lakeshore.llm.components import connected_components
-from lakeshore.llm.tables import WORD, read_corpus, stored
+from lakeshore.llm.tables import WORD, read_corpus, small_batches, stored
 
 SEED = 42
 #: Bits of a fingerprint, of a segment, and words of a shingle.
@@ -115,6 +115,7 @@ def group_fingerprints(rows: DataFrame, key: Column) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The component of near-duplicate documents that each document belongs to, named by its smallest id."""
+    small_batches(spark)
     documents = read_corpus(spark, folder, "documents")
     rows = stored(documents.select("doc_id", fingerprinter()("text").alias("fingerprint")), "document-fingerprints")
     groups = group_fingerprints(rows, F.col("doc_id"))
@@ -126,6 +127,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def one_of_each(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without near duplicates: of each group, the row with the smallest id stays. Rows without an id
     come last; among rows of one id, a hash of the row decides, and of identical rows one stays."""
+    small_batches(documents.sparkSession)
     columns = documents.columns
     digests = [F.xxhash64(F.lit(i), *[documents[c] for c in columns]).alias(f"digest{i}") for i in (1, 2)]
     rank = F.struct(documents[doc_id].isNull().alias("unnamed"), documents[doc_id].alias("id"), *digests)
