@@ -29,9 +29,9 @@ from lakeshore.llm.tables import read_corpus, small_batches, stored
 from lakeshore.llm.topk import usable
 
 #: Neighbours kept per node, neighbours compared with each other per node and round, rounds, and first random lines.
-NEIGHBOURS, COMPARED, ROUNDS, LINES = 16, 32, 3, 4
+NEIGHBOURS, COMPARED, ROUNDS, LINES = 32, 64, 3, 4
 #: Best vectors that a query holds on to, steps of its search, and entry points.
-HELD, STEPS, ENTRIES = 64, 3, 256
+HELD, STEPS, ENTRIES = 192, 5, 256
 #: Nodes whose neighbourhoods one Python call compares.
 GROUP = 512
 
