@@ -81,24 +81,9 @@ def product_summary(fact: DataFrame) -> DataFrame:
     return rank_by(summary, "total_revenue", "product_id")
 
 
-# Groups whose sketch estimate is below this many distinct values are counted exactly.
-EXACT_BELOW = 10_000
-
-
-def bounded_distinct_count(
-    df: DataFrame, group: str, value: str, name: str, rsd: float = 0.01, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Distinct non-NULL ``value`` per ``group`` (NULL is a group) within a small relative error for every group.
-
-    A HyperLogLog++ sketch (fixed-size state, partial aggregation) estimates every group. Its error is relative
-    only for large counts: for a group of a few values, two values sharing a sketch register already make a large
-    relative error. So groups estimated below ``exact_below`` are counted again exactly, from their rows only; the
-    large groups, which hold most rows (a hot customer included), never enter that exact pass.
-    """
-    sketch = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_approx"))
-    small = sketch.where(F.col("_approx") < exact_below).select(F.col(group).alias("_g"))
-    rows = df.select(group, value)
-    in_small = rows.join(small, rows[group].eqNullSafe(small["_g"]), "left_semi")
-    exact = in_small.groupBy(group).agg(F.count_distinct(value).alias("_exact")).withColumnRenamed(group, "_g")
-    joined = sketch.join(exact, sketch[group].eqNullSafe(exact["_g"]), "left")
-    return joined.select(group, F.coalesce("_exact", "_approx").cast("bigint").alias(name))
+def approx_distinct_count(df: DataFrame, group: str, value: str, name: str, log_buckets: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL ``value`` per ``group`` (NULL is a group), by one sketch of fixed size per group.
+    The sketch lists the values of small groups, so their counts are exact or nearly so; with 2^14 buckets large
+    counts are off by about 1%."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, log_buckets))
+    return df.groupBy(group).agg(F.coalesce(estimate, F.lit(0)).cast("bigint").alias(name))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.derive import month_of, row_hash, year_of
-from lakeshore.operators.measures import bounded_distinct_count
+from lakeshore.operators.measures import approx_distinct_count
 from lakeshore.operators.measures import customer_summary as summarize_customers
 from lakeshore.operators.measures import product_summary as summarize_products
 from lakeshore.operators.transforms import HASHED_COLUMNS, preview, rank_by, with_position
@@ -219,22 +219,18 @@ SELECT * FROM (
 # ---------------------------------------------------------------------------------------------------------------
 # Approximate measures: fixed-size sketches per group instead of exact distinct sets or sorts.
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps every group well inside a 5% error bound.
-DISTINCT_SKETCH_RSD = 0.01
 # Accuracy of the quantile sketch: rank error at most n / 10,000.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_customers_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct customers per product: a 1% sketch, exact for products with few customers."""
-    return bounded_distinct_count(fact_base(spark, source_dir), "product_id", "customer_id", "approx_customers",
-                                  DISTINCT_SKETCH_RSD)
+    """Estimated distinct customers per product, within about 1%."""
+    return approx_distinct_count(fact_base(spark, source_dir), "product_id", "customer_id", "approx_customers")
 
 
 def approx_orders_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct orders per customer: a 1% sketch, exact for customers with few orders."""
-    return bounded_distinct_count(fact_base(spark, source_dir), "customer_id", "order_id", "approx_orders",
-                                  DISTINCT_SKETCH_RSD)
+    """Estimated distinct orders per customer, within about 1%."""
+    return approx_distinct_count(fact_base(spark, source_dir), "customer_id", "order_id", "approx_orders")
 
 
 def approx_line_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -355,9 +351,9 @@ def customer_activity_by_month(spark: SparkSession, source_dir: str) -> DataFram
         "order_month",
         F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
         F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
-        (F.coalesce("customers", F.lit(0)) - F.coalesce("new_customers", F.lit(0))).cast("bigint").alias(
-            "returning_customers"
-        ),
+        F.when(F.col("order_month").isNull(), F.lit(0))
+        .otherwise(F.coalesce("customers", F.lit(0)) - F.coalesce("new_customers", F.lit(0)))
+        .cast("bigint").alias("returning_customers"),
         F.col("orders").cast("bigint").alias("orders"),
         "revenue",
     )
@@ -372,6 +368,6 @@ flags AS (SELECT a.order_month, count(*) AS customers,
           FROM active a LEFT JOIN first fi USING (customer_id) GROUP BY a.order_month),
 months AS (SELECT order_month, count(DISTINCT order_id) AS orders, sum(total_price) AS revenue FROM f GROUP BY 1)
 SELECT m.order_month, coalesce(fl.customers, 0) AS customers, coalesce(fl.new_customers, 0) AS new_customers,
-       coalesce(fl.customers, 0) - coalesce(fl.new_customers, 0) AS returning_customers, m.orders, m.revenue
+       CASE WHEN m.order_month IS NULL THEN 0 ELSE coalesce(fl.customers, 0) - coalesce(fl.new_customers, 0) END AS returning_customers, m.orders, m.revenue
 FROM months m LEFT JOIN flags fl ON m.order_month IS NOT DISTINCT FROM fl.order_month
 """

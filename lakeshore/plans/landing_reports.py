@@ -496,7 +496,7 @@ def landing_file_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
         "file_name",
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
         F.coalesce("chars", F.lit(0)).cast("bigint").alias("chars"),
-        (F.coalesce("lines", F.lit(0)) / F.lit(total)).alias("share_of_lines"),
+        F.try_divide(F.coalesce("lines", F.lit(0)), F.lit(total)).alias("share_of_lines"),
     )
 
 

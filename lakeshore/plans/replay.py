@@ -252,11 +252,38 @@ def read_ledger(spark: SparkSession, state_dir: str) -> list:
     """The committed ledger rows of a replay's state folder, in position order (empty when nothing committed).
 
     Each block's entries are written as their own Parquet folder; an interrupted write leaves no visible files."""
+    return _newest(_ledger_rows(spark, state_dir))
+
+
+def _ledger_rows(spark: SparkSession, state_dir: str) -> list:
     try:
-        rows = spark.read.schema(LEDGER_SCHEMA).parquet(f"{state_dir}/ledger/*").collect()
-    except AnalysisException:
-        return []
-    return sorted(rows, key=lambda r: r["position"])
+        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{state_dir}/ledger/*").collect()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
+
+
+def _newest(rows: list) -> list:
+    """The entries that the newest fact was built from: the last written one of each position, up to where they
+    would go back to an older block (which a later replay has overtaken)."""
+    latest: dict[int, Row] = {}
+    for r in sorted(rows, key=lambda r: r["block"]):
+        latest[r["position"]] = r
+    chain: list = []
+    for r in sorted(latest.values(), key=lambda r: r["position"]):
+        if chain and r["block"] < chain[-1]["block"]:
+            break
+        chain.append(r)
+    return chain
+
+
+def _still_valid(ledger: list, applications: list) -> list:
+    """The ledger's blocks that hold the same runs as the applications do now, up to the first that doesn't: an
+    earlier run may have turned successful since, and everything after it has to be applied again."""
+    now = {a["position"]: (a["run_id"], a["file_name"]) for a in applications}
+    changed = min((r["block"] for r in ledger if now.get(r["position"]) != (r["run_id"], r["file_name"])), default=None)
+    return ledger if changed is None else [r for r in ledger if r["block"] < changed]
 
 
 def replay(
@@ -270,11 +297,13 @@ def replay(
     stop_after_blocks: int | None = None,
 ) -> list:
     """Apply ``applications`` (rows of position, run_id, file_name, load_time) in position order to ``base``,
-    block by block, resuming after the last committed block in ``state_dir``. Returns the full ledger.
+    block by block, resuming after the last committed block in ``state_dir`` whose runs are still the first ones of
+    ``applications``. Returns the full ledger.
 
     ``stop_after_blocks`` ends the call early after that many new blocks, as a stop would (the next call resumes).
     """
-    ledger = read_ledger(spark, state_dir)
+    written = _ledger_rows(spark, state_dir)
+    ledger = _still_valid(_newest(written), applications)
     done = {r["position"] for r in ledger}
     if ledger:
         last = ledger[-1]
@@ -287,7 +316,7 @@ def replay(
     accepted = {r["file_name"] for r in file_layouts(listing).where("silver_ok").select("file_name").collect()}
     pending = sorted((a for a in applications if a["position"] not in done), key=lambda a: a["position"])
     blocks = [pending[i : i + block_runs] for i in range(0, len(pending), block_runs)]
-    first_block = 1 + max((r["block"] for r in ledger), default=0)
+    first_block = 1 + max((r["block"] for r in written), default=0)
     for number, apps in enumerate(blocks, start=first_block):
         if stop_after_blocks is not None and number - first_block >= stop_after_blocks:
             break

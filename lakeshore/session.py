@@ -7,7 +7,6 @@ session and only filled in when unset, as in local runs and tests.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,7 +40,7 @@ def build_session(app_name: str = "lakeshore", master: str | None = None, shuffl
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide work folder: ``spark.checkpoint.dir``.
 
-    Only a local session (one machine, as in tests) gets a fresh local folder when the setting is unset; on a
+    Only a local session (one machine, as in tests) uses a folder under its warehouse when the setting is unset; on a
     cluster a machine-local folder would not be visible to the executors, so the setting is required there."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
@@ -49,7 +48,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster (e.g. on the object store)")
-        root = tempfile.mkdtemp(prefix="lakeshore-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

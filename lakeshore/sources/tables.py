@@ -31,11 +31,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType | None:
-    """The schema of the table stored at ``path``, or None when there is none yet."""
+    """The schema of the table stored at ``path``, or None when there is none yet: no such folder, or an empty one.
+    Any other error is raised, so that a table that can't be read is never taken for a new one."""
     try:
         return spark.read.format(fmt).load(path).schema
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
@@ -83,7 +86,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Write a whole table laid out by the partition columns, replacing what was stored (rebalanced as above)."""
-    df.hint("rebalance", *partition_by).write.format(fmt).mode("overwrite").partitionBy(*partition_by).save(path)
+    writer = df.hint("rebalance", *partition_by).write.format(fmt).mode("overwrite")
+    writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).save(path)
 
 
 def _quote(name: str) -> str:
@@ -98,6 +102,7 @@ def register(spark: SparkSession, name: str, path: str, fmt: str = "parquet", fo
     """Give a stored table a catalog name if it has none. With ``follow_schema`` an entry whose schema no longer
     matches the stored table is recreated (the files stay; only the catalog entry changes)."""
     if table_exists(spark, name):
+        spark.catalog.refreshTable(name)
         if not follow_schema:
             return
         stored = stored_schema(spark, path, fmt)
