@@ -8,6 +8,9 @@ writes the new graph to the shared folder.
 Searching: a query starts at the best of a common set of entry points and at its own node, if it has one, and looks at
 the neighbours of the best vectors found so far, for a few steps.
 
+Both compare vectors in packed form, a byte for each component: they only choose candidates. What a search holds at its
+end is scored again on the vectors themselves.
+
 Equal vectors are one node, so that a vector stored many times neither crowds its neighbours' lists nor becomes a hot
 group; results name the copies by smallest id.
 
@@ -24,14 +27,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
-from lakeshore.llm.tables import read_corpus, small_batches, stored
+from lakeshore.llm.tables import read_corpus, stored
 from lakeshore.llm.topk import usable
 
 #: Neighbours kept per node, neighbours compared with each other per node and round, rounds, and first random lines.
-NEIGHBOURS, COMPARED, ROUNDS, LINES = 32, 64, 3, 4
-#: Best vectors that a query holds on to, steps of its search, and entry points.
-HELD, STEPS, ENTRIES = 192, 5, 256
+NEIGHBOURS, COMPARED, ROUNDS, LINES = 32, 64, 4, 4
+#: Best vectors that a query holds on to, neighbours that it follows from each, steps of its search, and entry points.
+HELD, FOLLOWED, STEPS, ENTRIES = 160, 32, 4, 256
 #: Nodes whose neighbourhoods one Python call compares.
 GROUP = 512
 
@@ -42,6 +46,26 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
+def _pack(vectors: pd.Series) -> pd.Series:
+    """A vector's scale (a double), then its components in steps of that scale, one signed byte each."""
+    found = []
+    for vector in vectors:
+        scale = max(np.abs(vector).max(initial=0) / 127, np.finfo(float).tiny)
+        found.append(np.float64(scale).tobytes() + np.rint(vector / scale).astype(np.int8).tobytes())
+    return pd.Series(found, dtype=object)
+
+
+def _unpacked(vectors: pd.Series) -> np.ndarray:
+    """Packed vectors of one length as the rows of a matrix."""
+    raw = np.frombuffer(b"".join(vectors), np.uint8).reshape(len(vectors), -1)
+    return raw[:, 8:].view(np.int8) * np.ascontiguousarray(raw[:, :8]).view(np.float64)
+
+
+def _by_length(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The rows whose packed vectors have the same length, together."""
+    return (same for _, same in rows.groupby(rows["packed"].map(len)))
+
+
 def _best(edges: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("id").orderBy(F.desc("score"), "other")
     return edges.groupBy("id", "other").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).drop("rank")
@@ -61,8 +85,8 @@ def _compare(ids: np.ndarray, vectors: np.ndarray, least: np.ndarray, k: int) ->
 def _along_line(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, same in batch.groupby(batch["vector"].map(len)):
-                found = _compare(same["id"].to_numpy(), np.stack(same["vector"]), np.full(len(same), -np.inf), k)
+            for same in _by_length(batch):
+                found = _compare(same["id"].to_numpy(), _unpacked(same["packed"]), np.full(len(same), -np.inf), k)
                 yield pd.DataFrame(dict(zip(("id", "other", "score"), found)))
 
     return compare
@@ -70,22 +94,30 @@ def _along_line(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFr
 
 def _neighbourhoods(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["node", "id"])
-        ids, least, vectors = rows["id"].to_numpy(), rows["least"].to_numpy(), np.stack(rows["vector"])
-        cuts = np.flatnonzero(np.diff(rows["node"].to_numpy())) + 1
-        found = [_compare(ids[a:b], vectors[a:b], least[a:b], k) for a, b in zip([0, *cuts], [*cuts, len(ids)])]
+        found = []
+        for same in _by_length(rows.sort_values(["node", "id"])):
+            ids, least, vectors = same["id"].to_numpy(), same["least"].to_numpy(), _unpacked(same["packed"])
+            cuts = np.flatnonzero(np.diff(same["node"].to_numpy())) + 1
+            found += [_compare(ids[a:b], vectors[a:b], least[a:b], k) for a, b in zip([0, *cuts], [*cuts, len(ids)])]
         return pd.DataFrame({name: np.concatenate(x) for name, x in zip(("id", "other", "score"), zip(*found))}).drop_duplicates(["id", "other"])
 
     return compare
 
 
+def _score_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for same in _by_length(batch):
+            scores = np.einsum("ij,ij->i", _unpacked(same["packed"]), _unpacked(same["asked"]))
+            yield same[["query", "id"]].assign(score=scores)
+
+
 def both_ways(graph: DataFrame, k: int) -> DataFrame:
     """The graph with its edges in both directions, the best k of each node."""
     return _best(graph.unionByName(graph.select(F.col("other").alias("id"), F.col("id").alias("other"), "score")), k)
 
 
 def build_graph(nodes: DataFrame, k: int = NEIGHBOURS, rounds: int = ROUNDS) -> DataFrame:
-    """Near neighbours of each node. ``nodes`` has ``id`` and ``vector`` (doubles), all vectors different."""
+    """Near neighbours of each node. ``nodes`` has ``id``, ``vector`` (doubles) and ``packed``, all vectors different."""
     n = nodes.count()
     width = nodes.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0]
     edges = nodes.sparkSession.createDataFrame([], EDGES)
@@ -93,7 +125,7 @@ def build_graph(nodes: DataFrame, k: int = NEIGHBOURS, rounds: int = ROUNDS) ->
         place = dot(F.col("vector"), F.slice(F.array(*map(F.lit, line)), F.lit(1), F.size("vector"))) if width else F.lit(0.0)
         edges = edges.unionByName(
             nodes.withColumn("place", place).repartitionByRange(max(1, n // 4096), "place").sortWithinPartitions("place")
-            .select("id", "vector").mapInPandas(_along_line(k), EDGES)
+            .select("id", "packed").mapInPandas(_along_line(k), EDGES)
         )
     graph = stored(_best(edges, k), "neighbour-graph")
     groups = max(1, n // GROUP)
@@ -101,7 +133,7 @@ def build_graph(nodes: DataFrame, k: int = NEIGHBOURS, rounds: int = ROUNDS) ->
         least = graph.groupBy("id").agg(F.when(F.count("*") < k, float("-inf")).otherwise(F.min("score")).alias("least"))
         near = (
             both_ways(graph, COMPARED).select(F.col("id").alias("node"), F.col("other").alias("id"))
-            .join(nodes.join(least, "id", "left").na.fill(float("-inf"), ["least"]), "id")
+            .join(nodes.select("id", "packed").join(least, "id", "left").na.fill(float("-inf"), ["least"]), "id")
         )
         found = near.groupBy(F.pmod(F.xxhash64("node"), F.lit(groups))).applyInPandas(_neighbourhoods(k // 2), EDGES)
         graph = stored(_best(graph.unionByName(found), k), "neighbour-graph")
@@ -109,13 +141,16 @@ def build_graph(nodes: DataFrame, k: int = NEIGHBOURS, rounds: int = ROUNDS) ->
 
 
 def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, held: int = HELD, steps: int = STEPS) -> DataFrame:
-    """The best nodes found for each query (``query``, ``node`` or NULL, ``vector``): ``query``, ``id``, ``score``."""
-    links = stored(both_ways(graph, COMPARED).select("id", "other"), "search-graph")
+    """The best nodes found for each query (``query``, ``node`` or NULL, ``vector``, ``packed``): ``query``, ``id``, ``score``."""
+    links = stored(both_ways(graph, FOLLOWED).select("id", "other"), "search-graph")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
 
+    def joined(pairs: DataFrame, form: str) -> DataFrame:
+        return pairs.join(nodes.select("id", form), "id").join(queries.select("query", F.col(form).alias("asked")), "query")
+
     def scored(pairs: DataFrame) -> DataFrame:
-        joined = pairs.join(nodes, "id").join(queries.select("query", F.col("vector").alias("asked")), "query")
-        return joined.where(F.size("vector") == F.size("asked")).select("query", "id", dot(F.col("vector"), F.col("asked")).alias("score"))
+        same = joined(pairs, "packed").where(F.length("packed") == F.length("asked"))
+        return same.mapInPandas(_score_pairs, "query long, id long, score double")
 
     entries = nodes.orderBy(F.xxhash64("id")).limit(ENTRIES).select("id")
     starts = queries.select("query", F.explode(F.array(*map(F.lit, range(4)))).alias("turn")).select(
@@ -130,19 +165,19 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, held: int = H
         new = scored(reached.join(pool.select("query", "id"), ["query", "id"], "left_anti")).withColumn("fresh", F.lit(True))
         merged = pool.withColumn("fresh", F.lit(False)).unionByName(new)
         pool = stored(merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= held).drop("rank"), "search-pool")
-    return pool.select("query", "id", "score")
+    return joined(pool.select("query", "id"), "vector").select("query", "id", dot(F.col("vector"), F.col("asked")).alias("score"))
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """The k nearest found for the rows of ``vectors`` (``id``, ``vector``) that ``is_query`` picks, among all others:
     ``query_id``, ``rank``, ``vec_id`` and ``score``."""
-    small_batches(vectors.sparkSession)
-    nodes = stored(vectors.groupBy("vector").agg(F.min("id").alias("node")), "distinct-vectors")
-    rows = stored(vectors.join(nodes, "vector").select("id", "node"), "vector-nodes")
+    distinct = vectors.groupBy("vector").agg(F.min("id").alias("node"))
+    nodes = stored(distinct.withColumn("packed", pandas_udf(_pack, "binary")("vector")), "distinct-vectors")
+    rows = stored(vectors.join(nodes.select("vector", "node"), "vector").select("id", "node"), "vector-nodes")
     copies = rows.withColumn("copy", F.row_number().over(Window.partitionBy("node").orderBy("id"))).where(F.col("copy") <= k + 1)
-    unique = nodes.select(F.col("node").alias("id"), "vector")
+    unique = nodes.select(F.col("node").alias("id"), "vector", "packed")
     asked = rows.where(is_query).select("node").distinct()
-    queries = stored(asked.join(nodes, "node").select(F.col("node").alias("query"), "node", "vector"), "queries")
+    queries = stored(asked.join(nodes, "node").select(F.col("node").alias("query"), "node", "vector", "packed"), "queries")
     found = search(queries, unique, build_graph(unique), max(HELD, 2 * k))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     nearest = _best(found.withColumnRenamed("id", "other").withColumnRenamed("query", "id"), k + 1)
