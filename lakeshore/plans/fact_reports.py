@@ -204,16 +204,54 @@ def hash_drift_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return checked.where(~F.col("sys_hash").eqNullSafe(F.col("expected_hash")))
 
 
-HASH_DRIFT_CHECK_SQL = """
-SELECT * FROM (
-  SELECT *, sha256(concat_ws(',', order_id, customer_id, product_id, quantity,
-      CASE WHEN isnan(price) THEN 'NaN' WHEN isinf(price) AND price > 0 THEN 'Infinity'
-           WHEN isinf(price) THEN '-Infinity' ELSE CAST(price AS VARCHAR) END,
-      CASE WHEN isnan(total_price) THEN 'NaN' WHEN isinf(total_price) AND total_price > 0 THEN 'Infinity'
-           WHEN isinf(total_price) THEN '-Infinity' ELSE CAST(total_price AS VARCHAR) END,
-      order_date)) AS expected_hash
-  FROM fact_sales_base
-) WHERE sys_hash IS DISTINCT FROM expected_hash
+# The fingerprint of a row's values, with numbers printed as Spark prints them.
+ROW_FINGERPRINT_SQL = """
+sha256(concat_ws(',', order_id, customer_id, product_id, quantity,
+    CASE WHEN isnan(price) THEN 'NaN' WHEN isinf(price) AND price > 0 THEN 'Infinity'
+         WHEN isinf(price) THEN '-Infinity' ELSE CAST(price AS VARCHAR) END,
+    CASE WHEN isnan(total_price) THEN 'NaN' WHEN isinf(total_price) AND total_price > 0 THEN 'Infinity'
+         WHEN isinf(total_price) THEN '-Infinity' ELSE CAST(total_price AS VARCHAR) END,
+    order_date))
+"""
+
+HASH_DRIFT_CHECK_SQL = f"""
+SELECT * FROM (SELECT *, {ROW_FINGERPRINT_SQL} AS expected_hash FROM fact_sales_base)
+WHERE sys_hash IS DISTINCT FROM expected_hash
+"""
+
+
+def repair_stored_fact(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """The fact stored anew with the partition of each row's own order date, the fingerprint of its own values, and
+    without the copies that replays added for rows that lack part of their key.
+
+    Such rows match nothing in an upsert, so each replay of their file inserts them again. Of rows with equal values
+    from the same file only those loaded first stay. Rows with a full key all stay."""
+    location = location or fresh_folder(spark, "repaired-fact")
+    fact = fact_base(spark, source_dir)
+    full_key = F.col("order_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
+    keyless = fact.where(~full_key)
+    values = [*HASHED_COLUMNS, "sys_imported_from"]
+    loads = keyless.groupBy(*[F.col(c).alias(f"first_{c}") for c in values]).agg(F.min("sys_imported_at").alias("first_load"))
+    same = [F.col(c).eqNullSafe(F.col(f"first_{c}")) for c in values]
+    originals = (
+        keyless.join(loads, same).where(F.col("sys_imported_at").isNull() | (F.col("sys_imported_at") == F.col("first_load")))
+        .select(*FACT_COLUMNS)
+    )
+    repaired = fact.where(full_key).unionByName(originals).withColumns(
+        {"Year": year_of("order_date"), "Month": month_of("order_date"), "sys_hash": row_hash(*HASHED_COLUMNS)}
+    )
+    write_partitioned(repaired, location, PARTITION_COLUMNS)
+    return read_table(spark, location, FACT_SCHEMA).select(*FACT_COLUMNS)
+
+
+REPAIR_STORED_FACT_SQL = f"""
+SELECT * REPLACE ({ROW_FINGERPRINT_SQL} AS sys_hash, strftime(order_date, '%Y') AS "Year", strftime(order_date, '%m') AS "Month")
+FROM (
+  SELECT * FROM fact_sales_base
+  QUALIFY (order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL) OR sys_imported_at IS NULL
+       OR sys_imported_at = min(sys_imported_at) OVER (PARTITION BY order_id, customer_id, product_id, quantity, price,
+                                                       total_price, order_date, sys_imported_from)
+)
 """
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -371,3 +409,36 @@ SELECT m.order_month, coalesce(fl.customers, 0) AS customers, coalesce(fl.new_cu
        CASE WHEN m.order_month IS NULL THEN 0 ELSE coalesce(fl.customers, 0) - coalesce(fl.new_customers, 0) END AS returning_customers, m.orders, m.revenue
 FROM months m LEFT JOIN flags fl ON m.order_month IS NOT DISTINCT FROM fl.order_month
 """
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by the month of their first order: how many come back in each later month, and what they spend.
+
+    Sales are added up per customer and month first, so a hot customer is one row a month in all that follows."""
+    fact = fact_base(spark, source_dir).where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    active = fact.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(F.sum("total_price").alias("spent"))
+    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_customers"))
+    months_since = F.months_between("month", "cohort_month").cast("int")
+    return (
+        active.join(cohorts, "customer_id").groupBy("cohort_month", months_since.alias("months_since"))
+        .agg(F.count("*").alias("active_customers"), F.sum("spent").alias("revenue")).join(sizes, "cohort_month")
+        .select(
+            "cohort_month", "months_since", "cohort_customers", "active_customers",
+            (F.col("active_customers") / F.col("cohort_customers")).alias("retention"), "revenue",
+        )
+    )
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH sales AS (
+  SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, total_price,
+         CAST(date_trunc('month', min(order_date) OVER (PARTITION BY customer_id)) AS DATE) AS cohort_month
+  FROM fact_sales_base WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_customers FROM sales GROUP BY ALL)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, cohort_customers,
+       count(DISTINCT customer_id) AS active_customers, count(DISTINCT customer_id) / cohort_customers AS retention,
+       sum(total_price) AS revenue
+FROM sales JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, cohort_customers
+"""
