@@ -1,8 +1,8 @@
 """Score texts by a word-pair language model with stupid backoff, counted over the corpus itself.
 
-A word's score after its predecessor is the pair's count over the predecessor's count. Pairs found fewer than
-``MIN_COUNT`` times back off: ``BACKOFF`` times the word's own share of all words. The score of a text is the mean
-logarithm over its words.
+A word's score after its predecessor is the pair's count over the predecessor's count, also for pairs found once. Only a
+pair that was never counted backs off: ``BACKOFF`` times the word's own share of all words. The score of a text is the
+mean logarithm over its words.
 
 The model has a closed vocabulary: the ``VOCABULARY`` most frequent words; all others count as one unknown word. So
 word counts have a fixed size and travel to every task. Pair counts grow with the corpus: they form a table that is
@@ -32,7 +32,7 @@ from lakeshore.llm.tables import WORD, read_corpus, small_batches, stored
 VOCABULARY, ID_BITS = 65_535, 16
 #: Bits for the count of a pair in one text.
 COUNT_BITS = 31
-MIN_COUNT, BACKOFF = 2, 0.4
+BACKOFF = 0.4
 
 _WORDS = re.compile(WORD)
 
@@ -96,7 +96,7 @@ def language_scores(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     # Log of the pair's count over the first word's count, less what the second word scores by backing off.
     gain = F.log(F.col("count") / total) - F.col("first_share") - F.col("second_share") - math.log(BACKOFF)
     table = (
-        pairs.groupBy("pair").agg(F.sum("n").alias("count")).where(F.col("count") >= MIN_COUNT)
+        pairs.groupBy("pair").agg(F.sum("n").alias("count"))
         .withColumn("first", F.shiftright("pair", ID_BITS)).withColumn("second", F.col("pair").bitwiseAND((1 << ID_BITS) - 1))
         .join(first, "first").join(second, "second").select("pair", gain.alias("gain"))
     )
