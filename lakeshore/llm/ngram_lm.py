@@ -1,14 +1,12 @@
 """Score texts by a word-pair language model with stupid backoff, counted over the corpus itself.
 
-A word's score after its predecessor is the pair's count over the predecessor's count, also for pairs found once. Only a
-pair that was never counted backs off: ``BACKOFF`` times the word's own share of all words. The score of a text is the
-mean logarithm over its words.
+A word's score after its predecessor is the pair's count over the predecessor's count. Stupid backoff would score a pair
+that was never counted by a part of the second word's share; here every pair to score is in the corpus and so has a
+count, which leaves only the first word of a text, without a predecessor, to its share of all words. The score of a text
+is the mean logarithm over its words.
 
-The model has a closed vocabulary: the ``VOCABULARY`` most frequent words; all others count as one unknown word. So
-word counts have a fixed size and travel to every task. Pair counts grow with the corpus: they form a table that is
-partitioned by a hash of the pair, joined to the pairs exploded from each document, and summed by document.
-
-Each document starts from the score that it has if every pair backs off; the join adds what known pairs gain.
+All words and all pairs are counted, however rare. Their tables grow with the corpus: they are partitioned by hash,
+joined to each other and then to the pairs exploded from each document, and summed by document.
 
 Defined results: texts without words (NULL, empty, blank) have no score. Rows of the same id and text get the same
 score. An empty table gives no rows.
@@ -16,97 +14,36 @@ score. An empty table gives no rows.
 
 from __future__ import annotations
 
-import math
-import re
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-
-from lakeshore.llm.tables import WORD, read_corpus, small_batches, stored
-
-#: Known words; ids of words take 16 bits, and 0 is the unknown word.
-VOCABULARY, ID_BITS = 65_535, 16
-#: Bits for the count of a pair in one text.
-COUNT_BITS = 31
-BACKOFF = 0.4
-
-_WORDS = re.compile(WORD)
-
-
-def count_words(documents: DataFrame, text: str = "text") -> tuple[list[tuple[str, int]], int]:
-    """The most frequent words with their counts, and the number of all words."""
-    words = documents.select(F.explode(F.split(F.lower(text), r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
-    counts = stored(words.groupBy("word").agg(F.count("*").alias("n")), "word-counts")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    return [(r["word"], r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()], total
 
+from lakeshore.llm.tables import read_corpus, stored, word_count
 
-def _word_ids(vocabulary: dict[str, int], text: str) -> np.ndarray:
-    return np.array([vocabulary.get(word, 0) for word in _WORDS.findall(text.lower())], np.int64)
+#: What separates words.
+SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _pairs(vocabulary: dict[str, int]) -> Callable[[Column], Column]:
-    """The distinct word pairs of a text, each with its count in the low bits: one number per pair."""
-
-    @pandas_udf("array<long>")
-    def pairs(texts: pd.Series) -> pd.Series:
-        found = []
-        for text in texts:
-            ids = _word_ids(vocabulary, text or "")
-            pair, n = np.unique((ids[:-1] << ID_BITS) + ids[1:], return_counts=True)
-            found.append((pair << COUNT_BITS) + n)
-        return pd.Series(found, dtype=object)
-
-    return pairs
-
-
-def _backed_off(vocabulary: dict[str, int], shares: np.ndarray) -> Callable[[Column], Column]:
-    """The number of words, and the sum of log scores if every pair backs off."""
-
-    @pandas_udf("n_words long, backed_off double")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            ids = _word_ids(vocabulary, text or "")
-            rows.append((len(ids), float(shares[ids].sum()) + math.log(BACKOFF) * max(len(ids) - 1, 0)))
-        return pd.DataFrame(rows, columns=["n_words", "backed_off"])
-
-    return score
+def pair_scores(pairs: DataFrame) -> DataFrame:
+    """The log score of each different ``pair``: two words with a space between, the first one empty at a text's start."""
+    counts = stored(pairs.groupBy("pair").agg(F.count("*").alias("n")), "pair-counts")
+    first, second = F.substring_index("pair", " ", 1), F.substring_index("pair", " ", -1)
+    # Each word of the corpus is the second one of exactly one pair.
+    words = stored(counts.groupBy(second.alias("word")).agg(F.sum("n").alias("word_n")), "word-counts")
+    total = words.agg(F.coalesce(F.sum("word_n"), F.lit(0))).first()[0]
+    share = F.when(first == "", F.col("word_n") / F.lit(total)).otherwise(F.col("n") / F.col("word_n"))
+    return counts.withColumn("word", F.when(first == "", second).otherwise(first)).join(words, "word").select("pair", F.log(share).alias("score"))
 
 
 def language_scores(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``documents``: its id, ``n_words`` and ``score``, the mean log score of its words."""
-    spark = documents.sparkSession
-    small_batches(spark)
-    known, total = count_words(documents, text)
-    vocabulary = {word: i for i, (word, _) in enumerate(known, 1)}
-    counts = [max(total - sum(n for _, n in known), 1), *[n for _, n in known]]
-    shares = np.log(np.array(counts) / max(total, 1))
-    words = spark.createDataFrame(pd.DataFrame({"word": range(len(counts)), "share": shares}))
-
-    key = F.xxhash64(documents[doc_id], documents[text])
-    pairs = documents.select(key.alias("document"), F.explode(_pairs(vocabulary)(documents[text])).alias("found")).select(
-        "document", F.shiftright("found", COUNT_BITS).alias("pair"), F.col("found").bitwiseAND((1 << COUNT_BITS) - 1).alias("n")
-    )
-    first, second = (F.broadcast(words.select(F.col("word").alias(side), F.col("share").alias(f"{side}_share"))) for side in ("first", "second"))
-    # Log of the pair's count over the first word's count, less what the second word scores by backing off.
-    gain = F.log(F.col("count") / total) - F.col("first_share") - F.col("second_share") - math.log(BACKOFF)
-    table = (
-        pairs.groupBy("pair").agg(F.sum("n").alias("count"))
-        .withColumn("first", F.shiftright("pair", ID_BITS)).withColumn("second", F.col("pair").bitwiseAND((1 << ID_BITS) - 1))
-        .join(first, "first").join(second, "second").select("pair", gain.alias("gain"))
-    )
-    gains = pairs.join(table, "pair").groupBy("document").agg(F.sum(F.col("n") * F.col("gain")).alias("gain"))
-    rows = documents.select(F.col(doc_id).alias("doc_id"), key.alias("document"), _backed_off(vocabulary, shares)(documents[text]).alias("found"))
-    copies = F.count("*").over(Window.partitionBy("document"))
-    return (
-        rows.select("doc_id", "document", "found.*").withColumn("copies", copies).join(gains, "document", "left")
-        .select("doc_id", "n_words", F.try_divide(F.col("backed_off") + F.coalesce("gain", F.lit(0.0)) / F.col("copies"), "n_words").alias("score"))
-    )
+    key = F.xxhash64(documents[doc_id], documents[text]).alias("document")
+    words = documents.select(key, F.array_remove(F.split(F.lower(documents[text]), SPACE), "").alias("words"))
+    # The list of predecessors is one longer: what follows a text's last word is NULL, and so is that pair.
+    pair = F.zip_with(F.concat(F.array(F.lit("")), "words"), "words", lambda first, second: F.concat(first, F.lit(" "), second))
+    pairs = words.select("document", F.explode(pair).alias("pair")).where("pair IS NOT NULL")
+    scores = pairs.join(pair_scores(pairs), "pair").groupBy("document").agg(F.avg("score").alias("score"))
+    rows = documents.select(F.col(doc_id).alias("doc_id"), key, word_count(documents[text]).alias("n_words"))
+    return rows.join(scores, "document", "left").select("doc_id", "n_words", "score")
 
 
 def score_corpus(spark: SparkSession, folder: str) -> DataFrame:
