@@ -2,11 +2,11 @@
 
 Building: vectors that lie close on a few random lines are compared first, which gives each vector some neighbours.
 Then, round by round, the neighbours of a vector (both directions) are compared with each other, as a neighbour of a
-neighbour is likely to be one too; each vector keeps its best. Every round is a join of the graph with the vectors, and
-writes the new graph to the shared folder.
+neighbour is likely to be one too; each vector keeps its best. Rounds end when few neighbours change. Every round is a
+join of the graph with the vectors, and writes the new graph to the shared folder.
 
 Searching: a query starts at the best of a common set of entry points and at its own node, if it has one, and looks at
-the neighbours of the best vectors found so far, for a few steps.
+the neighbours of the best vectors found so far, until no query finds a better one.
 
 Both compare vectors in packed form, a byte for each component: they only choose candidates. What a search holds at its
 end is scored again on the vectors themselves.
@@ -32,10 +32,12 @@ from pyspark.sql.functions import pandas_udf
 from lakeshore.llm.tables import read_corpus, stored
 from lakeshore.llm.topk import usable
 
-#: Neighbours kept per node, neighbours compared with each other per node and round, rounds, and first random lines.
-NEIGHBOURS, COMPARED, ROUNDS, LINES = 32, 64, 4, 4
-#: Best vectors that a query holds on to, neighbours that it follows from each, steps of its search, and entry points.
-HELD, FOLLOWED, STEPS, ENTRIES = 160, 32, 4, 256
+#: Neighbours kept per node, neighbours compared with each other per node and round, and first random lines.
+NEIGHBOURS, COMPARED, LINES = 32, 64, 4
+#: The graph is settled when a round changes no more than this share of all neighbours.
+SETTLED = 0.001
+#: Best vectors that a query holds on to, neighbours that it follows from each, and entry points.
+HELD, FOLLOWED, ENTRIES = 192, 64, 256
 #: Nodes whose neighbourhoods one Python call compares.
 GROUP = 512
 
@@ -116,7 +118,7 @@ def both_ways(graph: DataFrame, k: int) -> DataFrame:
     return _best(graph.unionByName(graph.select(F.col("other").alias("id"), F.col("id").alias("other"), "score")), k)
 
 
-def build_graph(nodes: DataFrame, k: int = NEIGHBOURS, rounds: int = ROUNDS) -> DataFrame:
+def build_graph(nodes: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """Near neighbours of each node. ``nodes`` has ``id``, ``vector`` (doubles) and ``packed``, all vectors different."""
     n = nodes.count()
     width = nodes.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0]
@@ -129,18 +131,21 @@ def build_graph(nodes: DataFrame, k: int = NEIGHBOURS, rounds: int = ROUNDS) ->
         )
     graph = stored(_best(edges, k), "neighbour-graph")
     groups = max(1, n // GROUP)
-    for _ in range(rounds):
+    settled = False
+    while not settled:
         least = graph.groupBy("id").agg(F.when(F.count("*") < k, float("-inf")).otherwise(F.min("score")).alias("least"))
         near = (
             both_ways(graph, COMPARED).select(F.col("id").alias("node"), F.col("other").alias("id"))
             .join(nodes.select("id", "packed").join(least, "id", "left").na.fill(float("-inf"), ["least"]), "id")
         )
         found = near.groupBy(F.pmod(F.xxhash64("node"), F.lit(groups))).applyInPandas(_neighbourhoods(k // 2), EDGES)
-        graph = stored(_best(graph.unionByName(found), k), "neighbour-graph")
+        better = stored(_best(graph.unionByName(found), k), "neighbour-graph")
+        settled = better.join(graph, ["id", "other"], "left_anti").count() <= SETTLED * better.count()
+        graph = better
     return graph
 
 
-def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, held: int = HELD, steps: int = STEPS) -> DataFrame:
+def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, held: int = HELD) -> DataFrame:
     """The best nodes found for each query (``query``, ``node`` or NULL, ``vector``, ``packed``): ``query``, ``id``, ``score``."""
     links = stored(both_ways(graph, FOLLOWED).select("id", "other"), "search-graph")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
@@ -160,7 +165,7 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, held: int = H
     own = queries.where("node IS NOT NULL").select("query", F.col("node").alias("id"))
     first = starts.join(F.broadcast(numbered), "place").select("query", "id").unionByName(own).distinct()
     pool = stored(scored(first).withColumn("fresh", F.lit(True)), "search-pool")
-    for _ in range(steps):
+    while not pool.where("fresh").isEmpty():
         reached = pool.where("fresh").join(links, "id").select("query", F.col("other").alias("id")).distinct()
         new = scored(reached.join(pool.select("query", "id"), ["query", "id"], "left_anti")).withColumn("fresh", F.lit(True))
         merged = pool.withColumn("fresh", F.lit(False)).unionByName(new)
