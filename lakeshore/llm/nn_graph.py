@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by inner product: an NN-descent graph, searched greedily.
 
-Building: vectors that lie close on a few random lines are compared first, which gives each vector some neighbours.
+Building: vectors that lie close on a few random lines are compared first, which gives each vector some neighbours. They
+are compared within windows of a line that follow from the vectors' order on it alone, not from how rows are dealt out.
 Then, round by round, the neighbours of a vector (both directions) are compared with each other, as a neighbour of a
 neighbour is likely to be one too; each vector keeps its best. Rounds end when few neighbours change. Every round is a
 join of the graph with the vectors, and writes the new graph to the shared folder.
@@ -38,6 +39,8 @@ NEIGHBOURS, COMPARED, LINES = 32, 64, 4
 SETTLED = 0.001
 #: Best vectors that a query holds on to, neighbours that it follows from each, and entry points.
 HELD, FOLLOWED, ENTRIES = 192, 64, 256
+#: Vectors of a line's window, compared with each other.
+WINDOW = 4096
 #: Nodes whose neighbourhoods one Python call compares.
 GROUP = 512
 
@@ -84,12 +87,10 @@ def _compare(ids: np.ndarray, vectors: np.ndarray, least: np.ndarray, k: int) ->
     return ids[row], ids[near[row, column]], found[row, column]
 
 
-def _along_line(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for same in _by_length(batch):
-                found = _compare(same["id"].to_numpy(), _unpacked(same["packed"]), np.full(len(same), -np.inf), k)
-                yield pd.DataFrame(dict(zip(("id", "other", "score"), found)))
+def _within_window(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [_compare(same["id"].to_numpy(), _unpacked(same["packed"]), np.full(len(same), -np.inf), k) for same in _by_length(rows.sort_values("id"))]
+        return pd.DataFrame({name: np.concatenate(x) for name, x in zip(("id", "other", "score"), zip(*found))})
 
     return compare
 
@@ -118,19 +119,28 @@ def both_ways(graph: DataFrame, k: int) -> DataFrame:
     return _best(graph.unionByName(graph.select(F.col("other").alias("id"), F.col("id").alias("other"), "score")), k)
 
 
+def windows(nodes: DataFrame, size: int = WINDOW) -> DataFrame:
+    """Each node once for each random line, with the number of its window there: ``line``, ``window``, ``id``, ``packed``."""
+    n, width = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    count = max(1, round(n / size))
+    lines = np.random.default_rng(1).normal(size=(LINES, max(width, 1))).tolist()
+    places = F.array(*(dot(F.col("vector"), F.slice(F.array(*map(F.lit, line)), F.lit(1), F.size("vector"))) for line in lines))
+    placed = stored(
+        nodes.select("id", "packed", F.posexplode(places).alias("line", "place"))
+        .repartitionByRange(LINES * count, "line", "place", "id").withColumn("part", F.spark_partition_id()), "line-places"
+    )
+    # A node's position on its line: its position in its part, after all nodes of the line's earlier parts.
+    parts = placed.groupBy("line", "part").agg(F.count("*").alias("n"))
+    earlier = parts.select("line", "part", (F.sum("n").over(Window.partitionBy("line").orderBy("part")) - F.col("n")).alias("earlier"))
+    position = F.col("earlier") + F.row_number().over(Window.partitionBy("line", "part").orderBy("place", "id")) - 1
+    return placed.join(F.broadcast(earlier), ["line", "part"]).select("line", F.floor(position * count / n).alias("window"), "id", "packed")
+
+
 def build_graph(nodes: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """Near neighbours of each node. ``nodes`` has ``id``, ``vector`` (doubles) and ``packed``, all vectors different."""
-    n = nodes.count()
-    width = nodes.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0]
-    edges = nodes.sparkSession.createDataFrame([], EDGES)
-    for line in np.random.default_rng(1).normal(size=(LINES, width)).tolist():
-        place = dot(F.col("vector"), F.slice(F.array(*map(F.lit, line)), F.lit(1), F.size("vector"))) if width else F.lit(0.0)
-        edges = edges.unionByName(
-            nodes.withColumn("place", place).repartitionByRange(max(1, n // 4096), "place").sortWithinPartitions("place")
-            .select("id", "packed").mapInPandas(_along_line(k), EDGES)
-        )
+    edges = windows(nodes).groupBy("line", "window").applyInPandas(_within_window(k), EDGES)
     graph = stored(_best(edges, k), "neighbour-graph")
-    groups = max(1, n // GROUP)
+    groups = max(1, nodes.count() // GROUP)
     settled = False
     while not settled:
         least = graph.groupBy("id").agg(F.when(F.count("*") < k, float("-inf")).otherwise(F.min("score")).alias("least"))
