@@ -1,10 +1,10 @@
 """Exact top-k search by inner product over integer vectors, with MaxScore pruning.
 
-A component is a term: each dimension has a posting list of vectors with a positive value there and one of those with a
-negative value. A query's term adds to a score only through the list that has its own sign, and by no more than the
-list's largest value allows: the term's bound. Terms are sorted by bound. Those whose bounds together can't reach the
-score to beat are non-essential: a vector found in no essential list can't enter the result. So a shard is searched by
-walking the essential terms, then probing the others, largest bound first, for vectors that can still compete.
+A component is a term. A query's term adds to a score by no more than the dimension's largest value of the same sign
+allows: the term's bound. Terms are sorted by bound. Those whose bounds together can't reach the score to beat are
+non-essential. A shard is searched by adding up the essential terms of all its vectors in one dense product, as nearly
+every component of an embedding has a value and posting lists would leave no vector out; then by probing the others,
+largest bound first, for vectors that can still compete.
 
 Queries travel in blocks to every shard of vectors; each shard's best are merged to the overall best.
 
