@@ -11,8 +11,8 @@ A source is used at most ``max_passes`` times; what it can't supply goes to the
 Running totals take two levels, so that no task sees a whole source: each source's queue is cut into slices, one
 row per slice gives the words before it, and a window adds up the words within the slice.
 
-Defined results: NULL and empty texts have 0 words and are never used. NULL is a source of its own, after all
-others. Identical rows are separate documents that may stand in for each other. An empty table gives an empty mix.
+Defined results: NULL and empty texts have 0 words and are never used; a source without any word has a target of 0.
+NULL is a source of its own, after all others. Identical rows are separate documents that may stand in for each other. An empty table gives an empty mix.
 Other columns travel inside the ``document`` struct, so their names can't clash.
 """
 
@@ -122,7 +122,7 @@ def mix(queued: DataFrame, sizes: DataFrame, curriculum: Sequence[Schedule] = CU
         return F.least(F.greatest(F.round("target").cast("long") - i * F.col("source_size") - F.col("start"), F.lit(0)), F.col("size"))
 
     def moment(i: Column) -> Column:
-        demand = (i * F.col("source_size") + F.col("start")) / F.col("target")
+        demand = F.try_divide(i * F.col("source_size") + F.col("start"), F.col("target"))
         return progress_at(F.col("schedule"), demand * F.col("weight"))
 
     return (
@@ -146,7 +146,7 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mix(sizes, sizes)
     first = F.try_element_at(F.col("uses.position"), F.lit(1))
     return mixed.select("document.doc_id", "size", "source_size", "target", "taken", first.alias("position")).orderBy(
-        F.coalesce("position", 1 + F.abs(F.xxhash64("doc_id") / 2**63))
+        F.coalesce("position", 1 + F.abs(F.xxhash64("doc_id") / 2.0**63))
     )
 
 
