@@ -27,7 +27,7 @@ from lakeshore.schemas import (
     WAREHOUSE_PRODUCT_SUMMARY_TYPES,
 )
 from lakeshore.session import fresh_folder, fresh_prefix
-from lakeshore.sources.tables import create_layers, layer_names, overwrite, read_table, register, write_partitioned
+from lakeshore.sources.tables import create_layers, layer_names, overwrite, read_table, register, stored_schema, write_partitioned
 from lakeshore.sources.warehouse import conform
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -43,13 +43,19 @@ def store_summary(spark: SparkSession, summary: DataFrame, path: str, name: str,
     return rank_by(read_table(spark, path, schema), measure, key)
 
 
+def current_fact(spark: SparkSession, source_dir: str, lake: str) -> DataFrame:
+    """The fact that a lake keeps; for a lake without one, the given ``fact_sales_base``."""
+    path = f"{lake}/gold/tb_fact_sales"
+    return fact_base(spark, source_dir) if stored_schema(spark, path) is None else read_table(spark, path, FACT_SCHEMA)
+
+
 def customer_summary(spark: SparkSession, source_dir: str, lake: str | None = None, prefix: str | None = None) -> DataFrame:
     """Seven revenue measures per customer over the whole fact, stored as ``<prefix>_gold.tb_customer_summary``."""
     lake = lake or fresh_folder(spark, "lake")
     prefix = prefix or fresh_prefix()
     create_layers(spark, lake, prefix)
     return store_summary(
-        spark, summarize_customers(fact_base(spark, source_dir)), f"{lake}/gold/tb_customer_summary",
+        spark, summarize_customers(current_fact(spark, source_dir, lake)), f"{lake}/gold/tb_customer_summary",
         layer_names(prefix)["customer_summary"], CUSTOMER_SUMMARY_SCHEMA, "revenue", "customer_id",
     )
 
@@ -60,7 +66,7 @@ def product_summary(spark: SparkSession, source_dir: str, lake: str | None = Non
     prefix = prefix or fresh_prefix()
     create_layers(spark, lake, prefix)
     return store_summary(
-        spark, summarize_products(fact_base(spark, source_dir)), f"{lake}/gold/tb_product_summary",
+        spark, summarize_products(current_fact(spark, source_dir, lake)), f"{lake}/gold/tb_product_summary",
         layer_names(prefix)["product_summary"], PRODUCT_SUMMARY_SCHEMA, "total_revenue", "product_id",
     )
 

@@ -9,16 +9,22 @@ each side before the sides meet, so the jobs that only count never build the (ta
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators.headers import fields_by_header, file_layouts
-from lakeshore.operators.merge import has_full_key, inserts, keyed, unkeyed, updates
+from lakeshore.operators.merge import ambiguous_keys, has_full_key, inserts, keyed, unkeyed, updates
 from lakeshore.operators.transforms import TYPED_COLUMNS, type_sales, with_update_marker, with_year_month
 from lakeshore.plans.inputs import fact_base, landing_files, landing_sales
 from lakeshore.plans.landing_reports import typed_lines_sql
 from lakeshore.schemas import FACT_COLUMNS, FACT_KEY, PARTITION_COLUMNS, STANDARD_COLUMNS
 
+#: Newest files that are tried one at a time before all are analysed.
+TRIED_FILES = 5
+
 
 def incoming(listing: DataFrame, lines: DataFrame, load_time: Column | None = None) -> DataFrame:
     """The upsert source of every file the bronze and silver loads accept: its lines typed by the silver rules,
@@ -170,8 +176,31 @@ def file_source(spark: SparkSession, source_dir: str, file_name: str, load_time:
     return incoming(listing, lines, load_time).select(*FACT_COLUMNS)
 
 
+def latest_standard_file(spark: SparkSession, source_dir: str) -> str:
+    """The most recently landed file with exactly the six standard names in their order. Only reads the listing."""
+    in_order = reduce(and_, [F.col(f"pos_{c}") == i for i, c in enumerate(STANDARD_COLUMNS, start=1)])
+    layouts = file_layouts(landing_files(spark, source_dir)).where(in_order & (F.col("width") == len(STANDARD_COLUMNS)))
+    found = layouts.orderBy(F.col("landed_at").desc(), F.col("file_name").desc()).select("file_name").first()
+    if found is None:
+        raise ValueError("no landing file has the six standard names")
+    return found["file_name"]
+
+
+def loads_cleanly(spark: SparkSession, source_dir: str, file_name: str) -> bool:
+    """Whether no stored row is matched by several rows of the file. Reads that file's lines and the fact's keys."""
+    return ambiguous_keys(fact_base(spark, source_dir), file_source(spark, source_dir, file_name)).isEmpty()
+
+
 def default_file_name(spark: SparkSession, source_dir: str, twice: bool = False) -> str:
-    """The most recently landed file that loads cleanly into the stored fact (with ``twice``: also a second time)."""
+    """The most recently landed file that loads cleanly into the stored fact (with ``twice``: also a second time).
+
+    The newest files are tried one at a time; only when none of them loads are all files analysed at once."""
+    if not twice:
+        accepted = file_layouts(landing_files(spark, source_dir)).where("silver_ok")
+        newest = accepted.orderBy(F.col("landed_at").desc(), F.col("file_name").desc()).select("file_name").limit(TRIED_FILES)
+        for row in newest.collect():
+            if loads_cleanly(spark, source_dir, row["file_name"]):
+                return row["file_name"]
     chosen = latest_loadable_file(spark, source_dir, twice)
     if chosen is None:
         raise ValueError("no landing file loads cleanly into the stored fact")
@@ -183,17 +212,17 @@ def _stamp(load_time) -> Column | None:
 
 
 def merge_insert(spark: SparkSession, source_dir: str, file_name: str | None = None, load_time=None) -> DataFrame:
-    """The incoming rows of one file (default: the latest cleanly loading one) that the upsert inserts: no stored
+    """The incoming rows of one file (default: the latest one with the standard names) that the upsert inserts: no stored
     match, or a NULL key part. Lineage is stamped with ``load_time`` (default: the file's landing time)."""
-    name = file_name or default_file_name(spark, source_dir)
+    name = file_name or latest_standard_file(spark, source_dir)
     source = file_source(spark, source_dir, name, _stamp(load_time))
     return inserts(fact_base(spark, source_dir), source).select(*FACT_COLUMNS)
 
 
 def merge_update(spark: SparkSession, source_dir: str, file_name: str | None = None, load_time=None) -> DataFrame:
-    """The new state of every stored row one file (default: the latest cleanly loading one) updates, one row per
+    """The new state of every stored row one file (default: the latest one with the standard names) updates, one row per
     (stored, incoming) pair, stamped with ``load_time`` (default: the file's landing time)."""
-    name = file_name or default_file_name(spark, source_dir)
+    name = file_name or latest_standard_file(spark, source_dir)
     source = file_source(spark, source_dir, name, _stamp(load_time))
     return updates(fact_base(spark, source_dir), source)
 
@@ -330,15 +359,22 @@ def chosen_file_sql(twice: bool = False) -> str:
     return f"SELECT file_name, landing_path, landed_at FROM ({loadable_sql(twice)}) ORDER BY landed_at DESC, file_name DESC LIMIT 1"
 
 
-def file_source_sql(twice: bool = False, load_time: str = "landed_at") -> str:
+STANDARD_FILE_SQL = f"""
+SELECT file_name, landing_path, landed_at FROM ({_LAYOUTS_SQL})
+WHERE width = 6 AND p1 = 1 AND p2 = 2 AND p3 = 3 AND p4 = 4 AND p5 = 5 AND p6 = 6
+ORDER BY landed_at DESC, file_name DESC LIMIT 1
+"""
+
+
+def file_source_sql(twice: bool = False, load_time: str = "landed_at", chosen: str | None = None) -> str:
     return f"""
 SELECT {FACT_COLS_SQL} FROM ({incoming_sql(load_time)})
-WHERE file_name = (SELECT file_name FROM ({chosen_file_sql(twice)}))
+WHERE file_name = (SELECT file_name FROM ({chosen or chosen_file_sql(twice)}))
 """
 
 
 MERGE_INSERT_SQL = f"""
-SELECT s.* FROM ({file_source_sql()}) s
+SELECT s.* FROM ({file_source_sql(chosen=STANDARD_FILE_SQL)}) s
 WHERE NOT EXISTS (SELECT 1 FROM fact_sales_base t WHERE {_on('t', 's')})
 """
 
@@ -368,5 +404,5 @@ MERGE_UPDATE_SQL = f"""
 SELECT {', '.join(
     f's."{c}"' if c in _UPDATED else ('s.sys_imported_at AS sys_updated_at' if c == 'sys_updated_at' else f't."{c}"')
     for c in FACT_COLUMNS)}
-FROM fact_sales_base t JOIN ({file_source_sql()}) s ON {_on('t', 's')}
+FROM fact_sales_base t JOIN ({file_source_sql(chosen=STANDARD_FILE_SQL)}) s ON {_on('t', 's')}
 """

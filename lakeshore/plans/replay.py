@@ -422,9 +422,9 @@ def fact_history_by_run(spark: SparkSession, source_dir: str, state_dir: str | N
     base = fact_base(spark, source_dir)
     ledger = replay(spark, base, landing_files(spark, source_dir), landing_sales(spark, source_dir),
                     log_applications(spark, source_dir), state, block_runs)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{state}/ledger/*").select(
-        *[f.name for f in HISTORY_SCHEMA.fields]
-    ) if ledger else spark.createDataFrame([], HISTORY_SCHEMA)
+    # One entry per run of the log. The state folder may also hold entries that a later replay has overtaken.
+    names = [f.name for f in HISTORY_SCHEMA.fields]
+    return spark.createDataFrame([tuple(r[name] for name in names) for r in ledger], HISTORY_SCHEMA)
 
 
 def backfill_unprocessed_files(spark: SparkSession, source_dir: str, state_dir: str | None = None,

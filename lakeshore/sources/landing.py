@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshore.functions.derive import utc_date
 from lakeshore.schemas import LANDING_FIELDS, LANDING_SCHEMA
@@ -23,6 +24,18 @@ def read_landing_csv(spark: SparkSession, path: str | list[str], sep: str = ",")
     return spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
 
 
+def read_quoted_csv(spark: SparkSession, path: str, names: list[str], multi_line: bool = True) -> DataFrame:
+    """Read one landing file by position under the given names; its header line is skipped.
+
+    A field with a comma, quote or line break is expected in quotes, its own quotes doubled, and reads back unchanged, with
+    its padding. Line breaks in fields keep Spark from splitting the file; turn ``multi_line`` off for very large files
+    that have none."""
+    by_position = T.StructType([T.StructField(f"field_{i}", T.StringType()) for i in range(len(names))])
+    reader = spark.read.schema(by_position).option("header", True).option("enforceSchema", True).option("multiLine", multi_line)
+    rows = reader.option("quote", '"').option("escape", '"').csv(path)
+    return rows.select(*[F.col(f"field_{i}").alias(name) for i, name in enumerate(names)])
+
+
 def landing_location(root: str, file_name: str) -> str:
     """Where a landing file lives: ``<root>/<file name>``."""
     return f"{root.rstrip('/')}/{file_name}"

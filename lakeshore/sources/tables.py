@@ -98,10 +98,23 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+class NameTakenError(ValueError):
+    """A catalog name already belongs to a table stored elsewhere."""
+
+
+def _check_place(spark: SparkSession, name: str, path: str) -> None:
+    """Fail when an existing name reads another folder than ``path``."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}")
+    place = details.where("col_name = 'Location'").select("data_type").first()[0]
+    if not place.rstrip("/").endswith(path.removeprefix("file:").replace("///", "/").rstrip("/")):
+        raise NameTakenError(f"{name} already names the table at {place}, not {path}")
+
+
 def register(spark: SparkSession, name: str, path: str, fmt: str = "parquet", follow_schema: bool = False) -> None:
     """Give a stored table a catalog name if it has none. With ``follow_schema`` an entry whose schema no longer
     matches the stored table is recreated (the files stay; only the catalog entry changes)."""
     if table_exists(spark, name):
+        _check_place(spark, name, path)
         spark.catalog.refreshTable(name)
         if not follow_schema:
             return
@@ -116,7 +129,9 @@ def register_partitioned(
     spark: SparkSession, name: str, path: str, schema: T.StructType, partition_by: list[str], fmt: str = "parquet"
 ) -> None:
     """Name a partitioned table if unnamed, then make every stored partition visible through the name."""
-    if not table_exists(spark, name):
+    if table_exists(spark, name):
+        _check_place(spark, name, path)
+    else:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         parts = ", ".join(f"`{p}`" for p in partition_by)
         spark.sql(
