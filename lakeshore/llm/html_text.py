@@ -4,9 +4,9 @@ A page is cut into blocks: runs of text not broken by a block-level tag. Each bl
 and words of their classes and ids) and of its text (length, links, punctuation). The field scores each block as main
 text or not, together with the labels of its neighbours, and Viterbi finds the best labelling.
 
-The training pages are labelled by their own markup: pages that mark their article give its blocks as main text and the
-rest as other text. The same blocks are also set into other layouts (see ``MAIN`` and ``OTHER``), so that the model
-learns menus, notices, comments and the like that those pages lack. At most ``TRAINING_PAGES`` pages are used.
+The model always learns from made-up pages in many layouts (see ``MAIN`` and ``OTHER``), with menus, notices, comments and
+the like. Pages that mark their article are labelled by their own markup: its blocks are main text and the rest is other
+text. At most ``TRAINING_PAGES`` of them are used too, as they are and set into the other layouts.
 
 Defined results: NULL and empty pages, and pages without main text, give the empty text. Repeated rows are separate
 pages. Unclosed tags are fine.
@@ -63,6 +63,15 @@ OTHER = (
     '<section class="comments">', '<div id="comments">', '<div class="related">', '<div class="newsletter">', '<div class="footer">', '<div role="navigation">',
     '<div class="advert">', '<div class="share">', '<div class="banner">', '<div class="breadcrumbs">', '<div class="header">',
 )
+#: Texts of made-up pages: words of the story, and what stands around it.
+STORY = "the a of and to in we they it was were with from after before town river garden market evening winter letter road bridge slowly found built asked carried small old new bright".split()
+AROUND = (
+    "Home", "About us", "Contact", "Products", "Log in", "Search", "Next page", "Read more", "Share this", "Most read", "Advertisement", "Sponsored",
+    "We use cookies to improve this site.", "Accept all", "Subscribe to our newsletter for weekly updates!", "© 2024 Example Ltd. All rights reserved.",
+    "Privacy policy", "Leave a comment", "Great post, thank you for sharing this with all of us!", "I don't agree with this at all. Where did you read that?",
+    "You may also like these stories from last week.", "Buy now and save half the price on every order today!", "Posted by Ann, 3 comments",
+)
+MADE_PAGES = 60
 Block = tuple[str, frozenset]
 
 
@@ -190,7 +199,12 @@ def relaid(main: list[str], other: list[str], rng: random.Random) -> tuple[list[
         tag = re.match(r"<(\w+)", opening)[1]
         labels.extend([label] * len(texts))
         short = label == 0 and rng.random() < 0.4
-        return opening + "".join(f'<li><a href="/">{html.escape(t[:30])}</a></li>' if short else f"<p>{html.escape(t)}</p>" for t in texts) + inside + f"</{tag}>"
+        return opening + "".join(f'<li><a href="/">{html.escape(t[:30])}</a></li>' if short else story(t) if label else f"<p>{html.escape(t)}</p>" for t in texts) + inside + f"</{tag}>"
+
+    def story(text: str) -> str:
+        """A paragraph; short ones may be items of a list or headings."""
+        kind = rng.choice(["p", "p", "li", "h2"]) if len(text) < 60 else "p"
+        return f"<ul><li>{html.escape(text)}</li></ul>" if kind == "li" else f"<{kind}>{html.escape(text)}</{kind}>"
 
     def others() -> str:
         return "".join(put(rng.choice(OTHER), rng.choices(other, k=rng.randint(1, 3)), 0) for _ in range(rng.randint(0, 3)))
@@ -201,13 +215,20 @@ def relaid(main: list[str], other: list[str], rng: random.Random) -> tuple[list[
     tag = re.match(r"<(\w+)", opening)[1]
     parts += [put(opening, main[:cut], 1).removesuffix(f"</{tag}>"), others() if rng.random() < 0.4 else ""]
     labels += [1] * len(main[cut:])
-    parts += ["".join(f"<p>{html.escape(t)}</p>" for t in main[cut:]), f"</{tag}>", others()]
+    parts += ["".join(map(story, main[cut:])), f"</{tag}>", others()]
     return blocks("<body>" + "".join(parts) + "</body>"), labels
 
 
+def made_up(rng: random.Random) -> list[str]:
+    """A story of paragraphs, some of them short."""
+    sizes = rng.choices([rng.randint(2, 7), rng.randint(8, 20), rng.randint(20, 80)], k=rng.randint(2, 9))
+    return [" ".join(rng.choices(STORY, k=size)).capitalize() + rng.choice([".", ".", ".", "?", ""]) for size in sizes]
+
+
 def train(pages: list[str], layouts: int = 3, seed: int = 1) -> Field:
-    """Fit the field on pages that mark their article."""
-    rng, examples = random.Random(seed), []
+    """Fit the field on made-up pages and on pages that mark their article."""
+    rng = random.Random(seed)
+    examples = [(x, y) for x, y in (relaid(made_up(rng), list(AROUND), rng) for _ in range(MADE_PAGES)) if len(x) == len(y)]
     for page in pages:
         found = blocks(page)
         labels = [int("article" in names and not names & {"aside", "nav", "footer", "form", ".advert", ".comments"}) for _, names in found]
@@ -231,9 +252,12 @@ def extractor(field: Field) -> Callable[[Column], Column]:
 
 
 def fit_on(pages: DataFrame, rows: int = TRAINING_PAGES) -> Field:
-    """Fit on a bounded sample of the pages (``page_id``, ``html``) that hold exactly one article."""
+    """Fit on a bounded sample of the pages (``page_id``, ``html``) that hold exactly one article. A threshold on a hash
+    picks about twice the rows needed, so that no task sends many pages."""
     marked = pages.where(F.regexp_count("html", F.lit("(?i)<article[ >]")) == 1).where(F.length("html") < 20_000)
-    return train([r["html"] for r in marked.orderBy(F.xxhash64("page_id"), "html").select("html").limit(rows).collect()])
+    share = F.lit(max(1, marked.count() // (2 * rows)))
+    some = marked.where(F.pmod(F.xxhash64("page_id"), share) == 0)
+    return train([r["html"] for r in some.orderBy(F.xxhash64("page_id"), "html").select("html").limit(rows).collect()])
 
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
