@@ -38,7 +38,7 @@ LENGTH = 35
 #: Words of an anchor, at least, and starts that one anchor can serve, at most (they are kept as bits of a long).
 ANCHOR, SERVED = 6, 60
 #: Words that one symbol of a suffix stands for, and bytes of a symbol.
-SYMBOL, SYMBOL_BYTES = 5, 8
+SYMBOL, SYMBOL_BYTES = 7, 8
 #: Suffixes of a group.
 GROUP = 200_000
 #: Odd factor of the rolling hash, its inverse modulo 2 to the 64th, and a factor that mixes its bits.
@@ -191,8 +191,10 @@ def without_repeats(documents: DataFrame, text: str = "text", length: int = LENG
         documents.select(name, whole.alias("text")).mapInPandas(_find_stretches(length), "name binary, first int, windows int, anchor long, content long"),
         "text-stretches",
     )
-    anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("differ")).where("n > 1")
-    shared = stored(found.join(anchors.select("anchor", "differ"), "anchor"), "shared-stretches")
+    # What is joined by a key that may hold a third of all rows is stored first: a join of its own, Spark can split it.
+    anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("differ"))
+    anchors = stored(anchors.where("n > 1").select("anchor", "differ"), "shared-anchors")
+    shared = stored(found.join(anchors, "anchor"), "shared-stretches")
     contents = stored(
         shared.groupBy("content", "windows").agg(F.count("*").alias("n"), F.min(F.struct("name", "first")).alias("place"), F.max("differ").alias("differ")),
         "stretch-contents",
@@ -209,7 +211,9 @@ def without_repeats(documents: DataFrame, text: str = "text", length: int = LENG
     )
     starts = repeated_starts(suffixes, len(_symbol_starts(length)), group).select("content", F.expr("shiftleft(1L, at)").alias("bits"))
     every = F.expr("shiftleft(1L, windows) - 1")
-    repeated = contents.where("n > 1").select("content", every.alias("bits")).unionByName(starts).groupBy("content").agg(F.bit_or("bits").alias("bits"))
+    repeated = stored(
+        contents.where("n > 1").select("content", every.alias("bits")).unionByName(starts).groupBy("content").agg(F.bit_or("bits").alias("bits")), "repeated-stretches"
+    )
     cuts = stored(
         shared.join(repeated, "content").groupBy("name").agg(F.collect_set(F.struct("first", "bits")).alias("cuts")).select("name", "cuts.first", "cuts.bits"),
         "repeated-windows",
