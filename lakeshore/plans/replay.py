@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from lakeshore.operators.headers import file_layouts
 from lakeshore.operators.measures import customer_summary, product_summary
 from lakeshore.operators.merge import keyed, unkeyed
-from lakeshore.plans.inputs import batch_runs, fact_base, landing_files, landing_sales
+from lakeshore.plans.inputs import batch_runs, fact_base, landing_files, landing_sales, typed_landing
 from lakeshore.plans.merge_reports import incoming
 from lakeshore.plans.runlog import resolve_batch_files
 from lakeshore.schemas import FACT_COLUMNS, FACT_KEY, FACT_SCHEMA, PARTITION_COLUMNS, UPDATED_COLUMNS
@@ -448,3 +448,24 @@ def backfill_unprocessed_files(spark: SparkSession, source_dir: str, state_dir:
     customer_summary(fact).write.parquet(f"{summaries}/tb_customer_summary")
     product_summary(fact).write.parquet(f"{summaries}/tb_product_summary")
     return fact
+
+
+def unloaded_sales_audit(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                         block_runs: int = DEFAULT_BLOCK_RUNS) -> DataFrame:
+    """Per landing file, the lines with a full key, and how many of them (and how much revenue) have no row in the fact
+    although the whole run log was replayed. ``applied`` tells whether any run loaded the file."""
+    listing, base = landing_files(spark, source_dir), fact_base(spark, source_dir)
+    ledger = replay(spark, base, listing, landing_sales(spark, source_dir), log_applications(spark, source_dir),
+                    _state_dir(spark, state_dir), block_runs)
+    applied = sorted({r["file_name"] for r in ledger if r["applied"]})
+    stored = keyed(_final_fact(spark, ledger, base)).select(*FACT_KEY).distinct().withColumn("stored", F.lit(True))
+    lines = keyed(typed_landing(spark, source_dir)).select("file_name", *FACT_KEY, "total_price").join(stored, FACT_KEY, "left")
+    missing = F.col("stored").isNull()
+    counts = lines.groupBy("file_name").agg(
+        F.count("*").alias("keyed_rows"), F.count(F.when(missing, 1)).alias("missing_rows"),
+        F.sum(F.when(missing, F.col("total_price"))).alias("missing_revenue"),
+    )
+    return listing.join(counts, "file_name", "left").select(
+        "file_name", F.col("file_name").isin(applied).alias("applied"), F.coalesce("keyed_rows", F.lit(0)).alias("keyed_rows"),
+        F.coalesce("missing_rows", F.lit(0)).alias("missing_rows"), "missing_revenue",
+    )
