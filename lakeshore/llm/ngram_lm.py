@@ -1,9 +1,9 @@
-"""Score texts by a word-pair language model with stupid backoff, counted over the corpus itself.
+"""Score texts by a word-pair language model with stupid backoff, counted over a corpus.
 
-A word's score after its predecessor is the pair's count over the predecessor's count. Stupid backoff would score a pair
-that was never counted by a part of the second word's share; here every pair to score is in the corpus and so has a
-count, which leaves only the first word of a text, without a predecessor, to its share of all words. The score of a text
-is the mean logarithm over its words.
+A word's score after its predecessor is the pair's count over the predecessor's count. A pair that the corpus lacks backs
+off to ``BACKOFF`` times the second word's share of all words; a word that the corpus lacks counts as if it were there
+once. The first word of a text has no predecessor, and scores its share. The score of a text is the mean logarithm over its
+words. A corpus that scores its own texts has all their pairs, so nothing backs off there.
 
 All words and all pairs are counted, however rare. Their tables grow with the corpus: they are partitioned by hash,
 joined to each other and then to the pairs exploded from each document, and summed by document.
@@ -14,34 +14,51 @@ score. An empty table gives no rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.tables import read_corpus, stored, word_count
 
 #: What separates words.
 SPACE = r"[\x20\x09-\x0D]+"
+#: What a word keeps of its share when the pair was never counted.
+BACKOFF = 0.4
 
 
-def pair_scores(pairs: DataFrame) -> DataFrame:
-    """The log score of each different ``pair``: two words with a space between, the first one empty at a text's start."""
+def word_pairs(documents: DataFrame, text: str, *keep: Column) -> DataFrame:
+    """Each word of each text after its predecessor: ``pair``, two words with a space between, the first one empty at a
+    text's start; with the columns to ``keep``."""
+    words = documents.select(*keep, F.array_remove(F.split(F.lower(documents[text]), SPACE), "").alias("words"))
+    # The list of predecessors is one longer: what follows a text's last word is NULL, and so is that pair.
+    pair = F.zip_with(F.concat(F.array(F.lit("")), "words"), "words", lambda first, second: F.concat(first, F.lit(" "), second))
+    return words.select(*[c for c in words.columns if c != "words"], F.explode(pair).alias("pair")).where("pair IS NOT NULL")
+
+
+def pair_scores(pairs: DataFrame, asked: DataFrame | None = None) -> DataFrame:
+    """The log score of each different ``pair`` that is ``asked`` for (default: all that are counted), by the counts of
+    ``pairs``."""
     counts = stored(pairs.groupBy("pair").agg(F.count("*").alias("n")), "pair-counts")
     first, second = F.substring_index("pair", " ", 1), F.substring_index("pair", " ", -1)
     # Each word of the corpus is the second one of exactly one pair.
     words = stored(counts.groupBy(second.alias("word")).agg(F.sum("n").alias("word_n")), "word-counts")
-    total = words.agg(F.coalesce(F.sum("word_n"), F.lit(0))).first()[0]
-    share = F.when(first == "", F.col("word_n") / F.lit(total)).otherwise(F.col("n") / F.col("word_n"))
-    return counts.withColumn("word", F.when(first == "", second).otherwise(first)).join(words, "word").select("pair", F.log(share).alias("score"))
+    total = F.lit(words.agg(F.coalesce(F.sum("word_n"), F.lit(0))).first()[0])
+    if asked is None:
+        share = F.when(first == "", F.col("word_n") / total).otherwise(F.col("n") / F.col("word_n"))
+        return counts.withColumn("word", F.when(first == "", second).otherwise(first)).join(words, "word").select("pair", F.log(share).alias("score"))
+    known = asked.select("pair").distinct().join(counts, "pair", "left").withColumns({"word": second, "before": first})
+    known = known.join(words, "word", "left").join(words.select(F.col("word").alias("before"), F.col("word_n").alias("before_n")), "before", "left")
+    single = F.coalesce("word_n", F.lit(1)) / F.greatest(total, F.lit(1))
+    share = F.when(first == "", single).when(F.col("n").isNull(), BACKOFF * single).otherwise(F.col("n") / F.col("before_n"))
+    return known.select("pair", F.log(share).alias("score"))
 
 
-def language_scores(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row of ``documents``: its id, ``n_words`` and ``score``, the mean log score of its words."""
+def language_scores(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", corpus: DataFrame | None = None) -> DataFrame:
+    """Per row of ``documents``: its id, ``n_words`` and ``score``, the mean log score of its words by the counts of the
+    ``corpus``, a table with the same text column (default: the documents themselves)."""
     key = F.xxhash64(documents[doc_id], documents[text]).alias("document")
-    words = documents.select(key, F.array_remove(F.split(F.lower(documents[text]), SPACE), "").alias("words"))
-    # The list of predecessors is one longer: what follows a text's last word is NULL, and so is that pair.
-    pair = F.zip_with(F.concat(F.array(F.lit("")), "words"), "words", lambda first, second: F.concat(first, F.lit(" "), second))
-    pairs = words.select("document", F.explode(pair).alias("pair")).where("pair IS NOT NULL")
-    scores = pairs.join(pair_scores(pairs), "pair").groupBy("document").agg(F.avg("score").alias("score"))
+    pairs = word_pairs(documents, text, key)
+    known = pair_scores(pairs) if corpus is None else pair_scores(word_pairs(corpus, text), pairs)
+    scores = pairs.join(known, "pair").groupBy("document").agg(F.avg("score").alias("score"))
     rows = documents.select(F.col(doc_id).alias("doc_id"), key, word_count(documents[text]).alias("n_words"))
     return rows.join(scores, "document", "left").select("doc_id", "n_words", "score")
 
