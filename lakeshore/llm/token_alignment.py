@@ -2,8 +2,9 @@
 
 Both tokenizers cut the same bytes, each token ending at some byte. Mostly the two agree for long: then the i-th end of
 one equals the (i + shift)-th end of the other. The walk compares slices of both lists at the current shift, twice as many
-ends after each match and half as many after each miss, and so jumps over whole one-to-one runs. Where even the next ends
-differ, the two lists are followed end by end up to the next common one, which closes a group and sets the new shift.
+ends after each match, and from the first miss on half as many each time: it jumps over whole one-to-one runs. Where the
+next ends differ, the two lists are followed end by end up to the next common one, which closes a group and sets the new
+shift.
 
 Tokens whose bytes overlap are linked. How often the whole corpus links two ids is counted relationally, and the counts go
 back to every link. The table of linked ids grows with the vocabularies rather than with the corpus; it is broadcast only
@@ -35,6 +36,8 @@ from lakeshore.session import fresh_folder
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Pairs of ids up to which their counts are broadcast (about 60 bytes each in memory).
 BROADCAST_ROWS = 3_000_000
+#: Ends that a run's first comparison takes.
+PROBE = 4
 #: Texts whose results are handed over together.
 TOGETHER = 256
 
@@ -58,6 +61,12 @@ def read_pieces(path: str | None = None) -> bytes:
         return file.read()
 
 
+@functools.lru_cache(maxsize=2)
+def token_sizes(ranks: bytes, pattern: str) -> np.ndarray:
+    """How many bytes each id of a rank file stands for."""
+    return np.array(list(map(len, codec(ranks, pattern).tokens)))
+
+
 @functools.lru_cache(maxsize=2)
 def pieces(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor, list[bytes]]:
     """One processor per worker and model, and the bytes of its pieces."""
@@ -71,12 +80,13 @@ def walk(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int]]:
     item with ranges of equal size; its tokens pair up in order. Both lists must end alike."""
     i = j = 0
     while i < len(a):
-        size, start = 1, i
-        while size:
-            if i + size <= len(a) and a[i : i + size] == b[j : j + size]:
-                i, j, size = i + size, j + size, 2 * size
-            else:
-                size //= 2
+        size, start = PROBE, i
+        while a[i : i + size] == b[j : j + size] and i + size <= len(a):
+            i, j, size = i + size, j + size, 2 * size
+        while size > 1:
+            size //= 2
+            if a[i : i + size] == b[j : j + size] and i + size <= len(a):
+                i, j = i + size, j + size
         if i > start:
             yield start, i, j - (i - start), j
         if i == len(a):
@@ -116,6 +126,10 @@ def align(ids_a: list[int], ids_b: list[int], ends_a: list[int], ends_b: list[in
         else:
             count += 1
             groups.append(",".join(names_a[i:i_end]) + "|" + ",".join(names_b[j:j_end]))
+            if i_end - i == 1 or j_end - j == 1:  # one token overlaps all others
+                from_a += ids_a[i:i_end] * (j_end - j)
+                from_b += ids_b[j:j_end] * (i_end - i)
+                continue
             for x, y in linked(ends_a, ends_b, i, j):
                 from_a.append(ids_a[x])
                 from_b.append(ids_b[y])
@@ -128,12 +142,14 @@ def _align_texts(ranks: bytes, model: bytes, pattern: str) -> Callable[[Iterator
     def aligned(text: str | None) -> tuple[int, int, int, str, np.ndarray]:
         if not text:
             return nothing
-        first, (second, spelled) = codec(ranks, pattern), pieces(model)
-        ids_a, ids_b = np.frombuffer(first.encode(" " + text), "<u4").tolist(), second.encode(text)
-        bytes_a, bytes_b = [first.tokens[i] for i in ids_a], [spelled[i] for i in ids_b]
-        if not b"".join(bytes_a) == b"".join(bytes_b) == b" " + text.encode():
+        second, spelled = pieces(model)
+        ids_b = second.encode(text)
+        bytes_b = [spelled[i] for i in ids_b]
+        if b"".join(bytes_b) != b" " + text.encode():
             return nothing
-        return len(ids_a), len(ids_b), *align(ids_a, ids_b, list(accumulate(map(len, bytes_a))), list(accumulate(map(len, bytes_b))))
+        ids_a = np.frombuffer(codec(ranks, pattern).encode(" " + text), "<u4")  # byte-level ids always spell their text
+        ends_a = np.cumsum(token_sizes(ranks, pattern)[ids_a]).tolist()
+        return len(ids_a), len(ids_b), *align(ids_a.tolist(), ids_b, ends_a, list(accumulate(map(len, bytes_b))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
