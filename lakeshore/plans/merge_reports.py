@@ -26,11 +26,14 @@ from lakeshore.schemas import FACT_COLUMNS, FACT_KEY, PARTITION_COLUMNS, STANDAR
 TRIED_FILES = 5
 
 
-def incoming(listing: DataFrame, lines: DataFrame, load_time: Column | None = None) -> DataFrame:
+def incoming(
+    listing: DataFrame, lines: DataFrame, load_time: Column | None = None, layouts: DataFrame | None = None
+) -> DataFrame:
     """The upsert source of every file the bronze and silver loads accept: its lines typed by the silver rules,
     with lineage (``load_time`` per file, default its landing time; the file's URI), partition values and an empty
-    update marker. Columns: file_name, then the fact's columns."""
-    picked = fields_by_header(lines, file_layouts(listing))
+    update marker. Columns: file_name, then the fact's columns. ``layouts`` tells where a file's fields are (default: as
+    the loads find them)."""
+    picked = fields_by_header(lines, file_layouts(listing) if layouts is None else layouts)
     at = load_time if load_time is not None else F.col("landed_at")
     typed = type_sales(picked, keep_before=["file_name"], keep_after=["landing_path", "landed_at"]).select(
         "file_name",
