@@ -3,8 +3,9 @@
 Building: vectors that lie close on a few random lines are compared first, which gives each vector some neighbours. They
 are compared within windows of a line that follow from the vectors' order on it alone, not from how rows are dealt out.
 Then, round by round, the neighbours of a vector (both directions) are compared with each other, as a neighbour of a
-neighbour is likely to be one too; each vector keeps its best. Rounds end when few neighbours change. Every round is a
-join of the graph with the vectors, and writes the new graph to the shared folder.
+neighbour is likely to be one too; each vector keeps its best. Only pairs with a neighbour found in the round before are
+compared, as the others were compared earlier. Rounds end when few neighbours change. Every round is a join of the graph with
+the vectors, and writes the new graph to the shared folder.
 
 Searching: a query starts at the best of a common set of entry points and at its own node, if it has one, and looks at
 the neighbours of the best vectors found so far, until no query finds a better one.
@@ -36,15 +37,16 @@ from lakeshore.llm.topk import usable
 #: Neighbours kept per node, neighbours compared with each other per node and round, and first random lines.
 NEIGHBOURS, COMPARED, LINES = 32, 64, 4
 #: The graph is settled when a round changes no more than this share of all neighbours.
-SETTLED = 0.001
+SETTLED = 0.01
 #: Best vectors that a query holds on to, neighbours that it follows from each, and entry points.
 HELD, FOLLOWED, ENTRIES = 192, 64, 256
 #: Vectors of a line's window, compared with each other.
-WINDOW = 4096
+WINDOW = 512
 #: Nodes whose neighbourhoods one Python call compares.
 GROUP = 512
 
-EDGES = "id long, other long, score double"
+#: An edge is fresh if the last round found it.
+EDGES = "id long, other long, score double, fresh boolean"
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -72,14 +74,17 @@ def _by_length(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
 
 
 def _best(edges: DataFrame, k: int) -> DataFrame:
+    """The k best edges of each node. An edge that was also known before isn't fresh."""
     order = Window.partitionBy("id").orderBy(F.desc("score"), "other")
-    return edges.groupBy("id", "other").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).drop("rank")
+    distinct = edges.groupBy("id", "other").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
+    return distinct.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).drop("rank")
 
 
-def _compare(ids: np.ndarray, vectors: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each vector's k best among the others, if better than what it has."""
+def _compare(ids: np.ndarray, vectors: np.ndarray, least: np.ndarray, fresh: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each vector's k best among the others, if better than what it has. One of the two must be fresh."""
     scores = vectors @ vectors.T
     np.fill_diagonal(scores, -np.inf)
+    scores[np.ix_(~fresh, ~fresh)] = -np.inf
     k = min(k, len(ids) - 1)
     near = np.argpartition(-scores, k - 1, axis=1)[:, :k] if k else np.empty((len(ids), 0), int)
     found = np.take_along_axis(scores, near, 1)
@@ -87,10 +92,16 @@ def _compare(ids: np.ndarray, vectors: np.ndarray, least: np.ndarray, k: int) ->
     return ids[row], ids[near[row, column]], found[row, column]
 
 
+def _edges(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    return pd.DataFrame({name: np.concatenate(x) for name, x in zip(("id", "other", "score"), zip(*found))}).assign(fresh=True)
+
+
 def _within_window(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [_compare(same["id"].to_numpy(), _unpacked(same["packed"]), np.full(len(same), -np.inf), k) for same in _by_length(rows.sort_values("id"))]
-        return pd.DataFrame({name: np.concatenate(x) for name, x in zip(("id", "other", "score"), zip(*found))})
+        return _edges([
+            _compare(same["id"].to_numpy(), _unpacked(same["packed"]), np.full(len(same), -np.inf), np.ones(len(same), bool), k)
+            for same in _by_length(rows.sort_values("id"))
+        ])
 
     return compare
 
@@ -99,10 +110,10 @@ def _neighbourhoods(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for same in _by_length(rows.sort_values(["node", "id"])):
-            ids, least, vectors = same["id"].to_numpy(), same["least"].to_numpy(), _unpacked(same["packed"])
+            ids, least, fresh, vectors = same["id"].to_numpy(), same["least"].to_numpy(), same["fresh"].to_numpy(bool), _unpacked(same["packed"])
             cuts = np.flatnonzero(np.diff(same["node"].to_numpy())) + 1
-            found += [_compare(ids[a:b], vectors[a:b], least[a:b], k) for a, b in zip([0, *cuts], [*cuts, len(ids)])]
-        return pd.DataFrame({name: np.concatenate(x) for name, x in zip(("id", "other", "score"), zip(*found))}).drop_duplicates(["id", "other"])
+            found += [_compare(ids[a:b], vectors[a:b], least[a:b], fresh[a:b], k) for a, b in zip([0, *cuts], [*cuts, len(ids)])]
+        return _edges(found).drop_duplicates(["id", "other"])
 
     return compare
 
@@ -116,7 +127,7 @@ def _score_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def both_ways(graph: DataFrame, k: int) -> DataFrame:
     """The graph with its edges in both directions, the best k of each node."""
-    return _best(graph.unionByName(graph.select(F.col("other").alias("id"), F.col("id").alias("other"), "score")), k)
+    return _best(graph.unionByName(graph.select(F.col("other").alias("id"), F.col("id").alias("other"), "score", "fresh")), k)
 
 
 def windows(nodes: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -144,14 +155,14 @@ def build_graph(nodes: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     settled = False
     while not settled:
         least = graph.groupBy("id").agg(F.when(F.count("*") < k, float("-inf")).otherwise(F.min("score")).alias("least"))
+        changed = F.max("fresh").over(Window.partitionBy("id"))
         near = (
-            both_ways(graph, COMPARED).select(F.col("id").alias("node"), F.col("other").alias("id"))
+            both_ways(graph, COMPARED).withColumn("changed", changed).where("changed").select(F.col("id").alias("node"), F.col("other").alias("id"), "fresh")
             .join(nodes.select("id", "packed").join(least, "id", "left").na.fill(float("-inf"), ["least"]), "id")
         )
         found = near.groupBy(F.pmod(F.xxhash64("node"), F.lit(groups))).applyInPandas(_neighbourhoods(k // 2), EDGES)
-        better = stored(_best(graph.unionByName(found), k), "neighbour-graph")
-        settled = better.join(graph, ["id", "other"], "left_anti").count() <= SETTLED * better.count()
-        graph = better
+        graph = stored(_best(graph.withColumn("fresh", F.lit(False)).unionByName(found), k), "neighbour-graph")
+        settled = graph.where("fresh").count() <= SETTLED * graph.count()
     return graph
 
 
@@ -195,7 +206,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     queries = stored(asked.join(nodes, "node").select(F.col("node").alias("query"), "node", "vector", "packed"), "queries")
     found = search(queries, unique, build_graph(unique), max(HELD, 2 * k))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    nearest = _best(found.withColumnRenamed("id", "other").withColumnRenamed("query", "id"), k + 1)
+    nearest = _best(found.select(F.col("query").alias("id"), F.col("id").alias("other"), "score", F.lit(True).alias("fresh")), k + 1)
     return (
         rows.where(is_query).select(F.col("id").alias("query_id"), "node")
         .join(nearest.select(F.col("id").alias("node"), F.col("other").alias("near"), "score"), "node")
