@@ -18,7 +18,15 @@ from lakeshore.operators.measures import customer_summary, product_summary
 from lakeshore.plans.inputs import fact_base, landing_sales
 from lakeshore.schemas import CUSTOMER_SUMMARY_SCHEMA, FACT_SCHEMA, LANDING_SCHEMA, PARTITION_COLUMNS, PRODUCT_SUMMARY_SCHEMA
 from lakeshore.session import fresh_folder
-from lakeshore.sources.tables import empty_partitions, overwrite, overwrite_partitions, read_table, stored_schema, write_partitioned
+from lakeshore.sources.tables import (
+    empty_partitions,
+    in_partitions,
+    overwrite,
+    overwrite_partitions,
+    read_table,
+    stored_schema,
+    write_partitioned,
+)
 
 #: The customer erased when none are given.
 CUSTOMERS = (100_000_000_001,)
@@ -36,13 +44,7 @@ def delete_rows(spark: SparkSession, path: str, schema: T.StructType, partition_
     rest = [tuple(row[p] for p in partition_by) for row in touched if row["n"] > row["removed"]]
     emptied = [tuple(row[p] for p in partition_by) for row in touched if row["n"] == row["removed"]]
     if rest:
-        within = F.lit(False)
-        for values in rest:
-            same = F.lit(True)
-            for name, value in zip(partition_by, values):
-                same = same & F.col(name).eqNullSafe(F.lit(value))
-            within = within | same
-        overwrite_partitions(table.where(within).where(~F.coalesce(theirs, F.lit(False))), path, partition_by)
+        overwrite_partitions(table.where(in_partitions(partition_by, rest)).where(~F.coalesce(theirs, F.lit(False))), path, partition_by)
     empty_partitions(spark, path, schema, partition_by, emptied)
     removed = sum(row["removed"] for row in touched)
     return removed, sum(row["n"] for row in counts) - removed

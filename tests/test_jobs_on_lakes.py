@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeshore.plans import baskets, daily, erasure, key_history
 from lakeshore.plans.inputs import landing_files
+from lakeshore.sources.tables import read_table, write_partitioned
 from lakeshore.sources.warehouse import PublishError, publish, stored_columns, typed_table_sink
 
 
@@ -38,6 +40,14 @@ def test_erasing_again_removes_nothing(spark, small, tmp_path):
     assert all(r["rows_removed"] == 0 and r["rows_left"] == first[name]["rows_left"] for name, r in again.items())
 
 
+def test_rows_go_from_hundreds_of_partitions(spark, tmp_path):
+    table = spark.range(2_400).selectExpr("id % 2 AS n", "CASE WHEN id > 1 THEN CAST(id DIV 2 AS STRING) END AS part")
+    write_partitioned(table, f"{tmp_path}/t", ["part"])
+    assert erasure.delete_rows(spark, f"{tmp_path}/t", table.schema, ["part"], F.col("n") == 1) == (1_200, 1_200)
+    left = read_table(spark, f"{tmp_path}/t", table.schema)
+    assert left.where("n = 0").count() == left.select("part").distinct().count() == left.count() == 1_200
+
+
 def test_bulk_load_of_some_files_ignores_their_order(spark, small):
     names = [r["file_name"] for r in landing_files(spark, small).orderBy("landed_at").limit(6).collect()]
     one, other = (key_history.bulk_fact_load(spark, small, files) for files in (names, names[::-1]))

@@ -8,7 +8,7 @@ import tempfile
 
 from lakeshore.operators.measures import customer_summary
 from lakeshore.plans.inputs import fact_base
-from lakeshore.plans.layers import _partition_filter
+from lakeshore.plans.layers import partition_filter
 from lakeshore.plans.merge_reports import file_source
 from lakeshore.schemas import FACT_SCHEMA, PARTITION_COLUMNS
 from lakeshore.sources.tables import read_table, write_partitioned
@@ -35,7 +35,7 @@ def test_partition_filter_prunes(spark):
     root = tempfile.mkdtemp(prefix="prune-")
     rows = [(1, 1, 1, 1, 1.0, 1.0, dt.date(2024, m, 1), "h", None, "u", "2024", f"{m:02d}", None) for m in (1, 2, 3)]
     write_partitioned(spark.createDataFrame(rows, FACT_SCHEMA), root, PARTITION_COLUMNS)
-    pruned = read_table(spark, root, FACT_SCHEMA).where(_partition_filter([("2024", "02")]))
+    pruned = read_table(spark, root, FACT_SCHEMA).where(partition_filter([("2024", "02")]))
     plan = _plan(pruned)
     assert "PartitionFilters" in plan and "Month" in plan.split("PartitionFilters", 1)[1].split("]", 1)[0]
     assert [r["Month"] for r in pruned.collect()] == ["02"]
