@@ -40,6 +40,22 @@ def test_erasing_again_removes_nothing(spark, small, tmp_path):
     assert all(r["rows_removed"] == 0 and r["rows_left"] == first[name]["rows_left"] for name, r in again.items())
 
 
+def test_tables_are_named_when_no_file_can_be_upserted(spark, small, tmp_path):
+    # Made up for the test: a file with two lines for one stored row.
+    fact = spark.read.parquet(f"{small}/fact_sales_base.parquet").where("order_id + customer_id + product_id IS NOT NULL").limit(1)
+    fact.write.parquet(f"{tmp_path}/fact_sales_base.parquet")
+    ids = spark.read.parquet(f"{tmp_path}/fact_sales_base.parquet").selectExpr(*[f"CAST({c}_id AS STRING) AS {c}_id" for c in ("order", "customer", "product")])
+    lines = ids.selectExpr("*", "explode(array('1', '2')) AS quantity", "'5' AS price", "'2024-01-02' AS order_date", "CAST(NULL AS STRING) AS extra_field", "'a.csv' AS file_name")
+    lines.write.parquet(f"{tmp_path}/landing_sales.parquet")
+    header = "order_id,customer_id,product_id,quantity,price,order_date"
+    spark.sql(f"SELECT 'a.csv' AS file_name, 's3a://lake/a.csv' AS landing_path, '{header}' AS header_line, TIMESTAMP '2024-01-03' AS landed_at").write.parquet(f"{tmp_path}/landing_files.parquet")
+    with pytest.raises(ValueError, match="no landing file loads cleanly"):
+        daily.gold_fact_load(spark, str(tmp_path))
+    rows = {tuple(r) for r in daily.register_layer_tables(spark, str(tmp_path), "unloadable").collect()}
+    assert rows == {("unloadable_bronze", "tb_sales", 2), ("unloadable_silver", "tb_sales", 2), ("unloadable_gold", "tb_fact_sales", 1),
+                    ("unloadable_gold", "tb_customer_summary", 1), ("unloadable_gold", "tb_product_summary", 1)}
+
+
 def test_rows_go_from_hundreds_of_partitions(spark, tmp_path):
     table = spark.range(2_400).selectExpr("id % 2 AS n", "CASE WHEN id > 1 THEN CAST(id DIV 2 AS STRING) END AS part")
     write_partitioned(table, f"{tmp_path}/t", ["part"])
