@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.headers import fields_by_header, file_layouts
 from lakeshore.operators.merge import ambiguous_keys, has_full_key, inserts, keyed, unkeyed, updates
-from lakeshore.operators.transforms import TYPED_COLUMNS, type_sales, with_update_marker, with_year_month
+from lakeshore.operators.transforms import TYPED_COLUMNS, type_sales, with_total_and_hash, with_update_marker, with_year_month
 from lakeshore.plans.inputs import fact_base, landing_files, landing_sales
 from lakeshore.plans.landing_reports import typed_lines_sql
 from lakeshore.schemas import FACT_COLUMNS, FACT_KEY, PARTITION_COLUMNS, STANDARD_COLUMNS
+from lakeshore.session import fresh_folder
+from lakeshore.sources.tables import overwrite, read_table
 
 #: Newest files that are tried one at a time before all are analysed.
 TRIED_FILES = 5
@@ -52,6 +54,16 @@ def all_incoming(spark: SparkSession, source_dir: str) -> DataFrame:
     return incoming(landing_files(spark, source_dir), landing_sales(spark, source_dir))
 
 
+def parsed_once(source: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns of typed rows, stored in a new folder and read from there.
+
+    Spark moves a filter or join on a typed value below the typing, and then parses the text again for each of them. Jobs that
+    use the values more than once read numbers instead."""
+    rows, path = source.select(*columns), fresh_folder(source.sparkSession, "parsed-lines")
+    overwrite(rows, path)
+    return read_table(source.sparkSession, path, rows.schema)
+
+
 def _source_key_counts(source: DataFrame) -> DataFrame:
     return keyed(source).groupBy("file_name", *FACT_KEY).agg(F.count(F.lit(1)).alias("source_rows"))
 
@@ -133,25 +145,17 @@ def touched_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unchanged_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per landing file with matches: (stored, incoming) pairs, and how many rewrite identical business values
-    (equal fingerprints). Pairs are counted as products of per-key counts, never built."""
-    source = all_incoming(spark, source_dir)
-    fact = fact_base(spark, source_dir)
-    src = keyed(source).groupBy("file_name", *FACT_KEY, "sys_hash").agg(F.count(F.lit(1)).alias("s"))
-    tgt = keyed(fact).groupBy(*FACT_KEY, "sys_hash").agg(F.count(F.lit(1)).alias("t"))
-    src_key = src.groupBy("file_name", *FACT_KEY).agg(F.sum("s").alias("s"))
-    tgt_key = tgt.groupBy(*FACT_KEY).agg(F.sum("t").alias("t"))
-    pairs = src_key.join(tgt_key, FACT_KEY).groupBy("file_name").agg(F.sum(F.col("s") * F.col("t")).alias("matched_pairs"))
-    same = (
-        src.join(tgt, [*FACT_KEY, "sys_hash"])
-        .groupBy("file_name")
-        .agg(F.sum(F.col("s") * F.col("t")).alias("unchanged_pairs"))
-    )
-    out = pairs.join(same, "file_name", "left").select(
-        "file_name",
-        F.col("matched_pairs").cast("bigint").alias("matched_pairs"),
-        F.coalesce("unchanged_pairs", F.lit(0)).cast("bigint").alias("unchanged_pairs"),
+    (equal fingerprints). Pairs are counted from the number of stored rows, never built.
+
+    Few incoming rows match, so only those are fingerprinted."""
+    source = keyed(parsed_once(all_incoming(spark, source_dir), ["file_name", *STANDARD_COLUMNS]))
+    fact = keyed(fact_base(spark, source_dir))
+    matched = with_total_and_hash(source.join(_target_key_counts(fact), FACT_KEY))
+    alike = fact.groupBy(*FACT_KEY, "sys_hash").agg(F.count(F.lit(1)).alias("alike"))
+    counts = matched.join(alike, [*FACT_KEY, "sys_hash"], "left").groupBy("file_name").agg(
+        F.sum("target_rows").alias("matched_pairs"), F.coalesce(F.sum("alike"), F.lit(0)).cast("bigint").alias("unchanged_pairs")
     )
-    return out.withColumn("changed_pairs", F.col("matched_pairs") - F.col("unchanged_pairs"))
+    return counts.withColumn("changed_pairs", F.col("matched_pairs") - F.col("unchanged_pairs"))
 
 
 def loadable_files(spark: SparkSession, source_dir: str, twice: bool = False) -> DataFrame:

@@ -6,10 +6,12 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from lakeshore.operators.measures import customer_summary
 from lakeshore.plans.inputs import fact_base
 from lakeshore.plans.layers import partition_filter
-from lakeshore.plans.merge_reports import file_source
+from lakeshore.plans.merge_reports import file_source, unchanged_updates
 from lakeshore.schemas import FACT_SCHEMA, PARTITION_COLUMNS
 from lakeshore.sources.tables import read_table, write_partitioned
 
@@ -39,3 +41,8 @@ def test_partition_filter_prunes(spark):
     plan = _plan(pruned)
     assert "PartitionFilters" in plan and "Month" in plan.split("PartitionFilters", 1)[1].split("]", 1)[0]
     assert [r["Month"] for r in pruned.collect()] == ["02"]
+
+
+@pytest.mark.parametrize("job", [unchanged_updates])
+def test_text_is_parsed_before_the_joins(spark, small, job):
+    assert "RLIKE" not in _plan(job(spark, small))
