@@ -132,15 +132,12 @@ def merge_plan_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def touched_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per landing file, the (Year, Month) partitions its upsert rewrites: stored partitions of matched rows and
     the partitions of inserted rows (NULL Year and Month form one partition)."""
-    source = all_incoming(spark, source_dir)
-    fact = keyed(fact_base(spark, source_dir)).select(*FACT_KEY, *PARTITION_COLUMNS)
-    source_keys = keyed(source).select("file_name", *FACT_KEY).distinct()
-    matched_parts = fact.join(source_keys, FACT_KEY, "inner").select("file_name", *PARTITION_COLUMNS)
-    new_parts = (
-        keyed(source).join(fact.select(*FACT_KEY), FACT_KEY, "left_anti").select("file_name", *PARTITION_COLUMNS)
-    )
-    unkeyed_parts = unkeyed(source).select("file_name", *PARTITION_COLUMNS)
-    return matched_parts.unionByName(new_parts).unionByName(unkeyed_parts).distinct()
+    source = parsed_once(all_incoming(spark, source_dir), ["file_name", *FACT_KEY, *PARTITION_COLUMNS])
+    places = keyed(fact_base(spark, source_dir)).select(*FACT_KEY, F.struct(*PARTITION_COLUMNS).alias("stored")).distinct()
+    # One pass finds both: a matched row gives the stored partitions of its key, another one its own.
+    part = F.coalesce("stored", F.struct(*PARTITION_COLUMNS))
+    keyed_parts = keyed(source).join(places, FACT_KEY, "left").select("file_name", part.alias("part")).distinct()
+    return keyed_parts.select("file_name", "part.*").unionByName(unkeyed(source).select("file_name", *PARTITION_COLUMNS)).distinct()
 
 
 def unchanged_updates(spark: SparkSession, source_dir: str) -> DataFrame:
