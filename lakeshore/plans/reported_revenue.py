@@ -16,7 +16,7 @@ from lakeshore.functions.derive import utc_date
 from lakeshore.operators.merge import keyed, unkeyed
 from lakeshore.plans.inputs import fact_base, landing_files, landing_sales
 from lakeshore.plans.key_history import arrival_order
-from lakeshore.plans.merge_reports import INCOMING_SQL, incoming
+from lakeshore.plans.merge_reports import INCOMING_SQL, incoming, parsed_once
 from lakeshore.schemas import FACT_COLUMNS, FACT_KEY
 
 
@@ -30,7 +30,8 @@ def known_rows(stored: DataFrame, source: DataFrame, listing: DataFrame) -> Data
     columns = [*FACT_KEY, "order_date", "total_price", "arrival", "since"]
     before = stored.withColumns({"arrival": F.lit(0), "since": F.lit(None).cast("date")}).select(*columns)
     rows = before.unionByName(source.join(landed, "file_name").select(*columns))
-    later = Window.partitionBy(*FACT_KEY).orderBy("arrival").rangeBetween(1, Window.unboundedFollowing)
+    # Seen from the last file, the next month is the smallest so far: a running minimum, whatever the number of rows.
+    later = Window.partitionBy(*FACT_KEY).orderBy(F.desc("arrival")).rangeBetween(Window.unboundedPreceding, -1)
     replaced = keyed(rows).withColumn("until", F.min("since").over(later))
     kept = unkeyed(rows).withColumn("until", F.lit(None).cast("date"))
     return replaced.unionByName(kept).select("order_date", "total_price", "since", "until")
@@ -42,7 +43,8 @@ def revenue_as_reported(spark: SparkSession, source_dir: str) -> DataFrame:
     The report months are those in which files landed, from the first to the last. The stored partition of a row doesn't
     matter, only its order date; rows without one form a month of their own (NULL). Values that aren't finite are skipped."""
     listing = landing_files(spark, source_dir)
-    rows = known_rows(fact_base(spark, source_dir), incoming(listing, landing_sales(spark, source_dir)), listing)
+    source = parsed_once(incoming(listing, landing_sales(spark, source_dir)), ["file_name", *FACT_KEY, "order_date", "total_price"])
+    rows = known_rows(fact_base(spark, source_dir), source, listing)
     amount = F.when(F.abs("total_price") < math.inf, F.col("total_price"))
     sums = rows.groupBy(F.trunc("order_date", "month").alias("order_month"), "since", "until").agg(
         F.count("*").alias("lines"), F.sum(amount).alias("revenue")

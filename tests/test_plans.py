@@ -12,6 +12,7 @@ from lakeshore.operators.measures import customer_summary
 from lakeshore.plans.inputs import fact_base
 from lakeshore.plans.layers import partition_filter
 from lakeshore.plans.merge_reports import file_source, touched_partitions, unchanged_updates
+from lakeshore.plans.reported_revenue import revenue_as_reported
 from lakeshore.schemas import FACT_SCHEMA, PARTITION_COLUMNS
 from lakeshore.sources.tables import read_table, write_partitioned
 
@@ -43,6 +44,6 @@ def test_partition_filter_prunes(spark):
     assert [r["Month"] for r in pruned.collect()] == ["02"]
 
 
-@pytest.mark.parametrize("job", [unchanged_updates, touched_partitions])
+@pytest.mark.parametrize("job", [unchanged_updates, touched_partitions, revenue_as_reported])
 def test_text_is_parsed_before_the_joins(spark, small, job):
     assert "RLIKE" not in _plan(job(spark, small))
