@@ -9,11 +9,12 @@ import tempfile
 import pytest
 
 from lakeshore.operators.measures import customer_summary
-from lakeshore.plans.inputs import fact_base
+from lakeshore.plans.inputs import fact_base, landing_files
+from lakeshore.plans.key_history import latest_rows
 from lakeshore.plans.layers import partition_filter
-from lakeshore.plans.merge_reports import file_source, touched_partitions, unchanged_updates
+from lakeshore.plans.merge_reports import all_incoming, file_source, touched_partitions, unchanged_updates
 from lakeshore.plans.reported_revenue import revenue_as_reported
-from lakeshore.schemas import FACT_SCHEMA, PARTITION_COLUMNS
+from lakeshore.schemas import FACT_SCHEMA, PARTITION_COLUMNS, STANDARD_COLUMNS
 from lakeshore.sources.tables import read_table, write_partitioned
 
 
@@ -47,3 +48,8 @@ def test_partition_filter_prunes(spark):
 @pytest.mark.parametrize("job", [unchanged_updates, touched_partitions, revenue_as_reported])
 def test_text_is_parsed_before_the_joins(spark, small, job):
     assert "RLIKE" not in _plan(job(spark, small))
+
+
+def test_one_shuffle_by_key_finds_the_latest_rows(spark, small):
+    plan = _plan(latest_rows(fact_base(spark, small), all_incoming(spark, small).select("file_name", *STANDARD_COLUMNS), landing_files(spark, small)))
+    assert plan.count("hashpartitioning(order_id") == 1
