@@ -11,6 +11,7 @@ import pytest
 from lakeshore.operators.measures import customer_summary
 from lakeshore.plans.inputs import fact_base, landing_files
 from lakeshore.plans.key_history import latest_rows
+from lakeshore.plans.landing_reports import exact_duplicate_rows
 from lakeshore.plans.layers import partition_filter
 from lakeshore.plans.merge_reports import all_incoming, file_source, touched_partitions, unchanged_updates
 from lakeshore.plans.reported_revenue import revenue_as_reported
@@ -53,3 +54,8 @@ def test_text_is_parsed_before_the_joins(spark, small, job):
 def test_one_shuffle_by_key_finds_the_latest_rows(spark, small):
     plan = _plan(latest_rows(fact_base(spark, small), all_incoming(spark, small).select("file_name", *STANDARD_COLUMNS), landing_files(spark, small)))
     assert plan.count("hashpartitioning(order_id") == 1
+
+
+def test_rows_are_dealt_before_they_are_grouped(spark, small):
+    below = _plan(exact_duplicate_rows(spark, small)).split("REPARTITION_BY_NUM", 1)
+    assert len(below) == 2 and "HashAggregate" not in below[1]
