@@ -29,10 +29,11 @@ from pyspark.sql import types as T
 from lakeshore.operators.headers import file_layouts
 from lakeshore.operators.measures import customer_summary, product_summary
 from lakeshore.operators.merge import keyed, unkeyed
+from lakeshore.operators.transforms import with_total_and_hash, with_update_marker, with_year_month
 from lakeshore.plans.inputs import batch_runs, fact_base, landing_files, landing_sales, typed_landing
 from lakeshore.plans.merge_reports import incoming
 from lakeshore.plans.runlog import resolve_batch_files
-from lakeshore.schemas import FACT_COLUMNS, FACT_KEY, FACT_SCHEMA, PARTITION_COLUMNS, UPDATED_COLUMNS
+from lakeshore.schemas import FACT_COLUMNS, FACT_KEY, FACT_SCHEMA, PARTITION_COLUMNS, STANDARD_COLUMNS, UPDATED_COLUMNS
 from lakeshore.session import fresh_folder
 from lakeshore.sources.tables import read_table, write_partitioned
 
@@ -286,6 +287,18 @@ def _still_valid(ledger: list, applications: list) -> list:
     return ledger if changed is None else [r for r in ledger if r["block"] < changed]
 
 
+def stored_incoming(listing: DataFrame, lines: DataFrame, path: str) -> DataFrame:
+    """The typed incoming rows of a block's files, stored at ``path`` once, as every step of the block reads them.
+
+    Only the file's name and the typed fields are stored. What follows from them is added where it is read: a fingerprint alone
+    takes more room than the rest of a row."""
+    typed = incoming(listing, lines).select("file_name", *STANDARD_COLUMNS)
+    typed.write.parquet(path)
+    files = listing.select("file_name", F.col("landed_at").cast("timestamp").alias("sys_imported_at"), F.col("landing_path").alias("sys_imported_from"))
+    rows = listing.sparkSession.read.schema(typed.schema).parquet(path).join(F.broadcast(files), "file_name")
+    return with_update_marker(with_year_month(with_total_and_hash(rows))).select("file_name", *FACT_COLUMNS)
+
+
 def replay(
     spark: SparkSession,
     base: DataFrame,
@@ -322,12 +335,10 @@ def replay(
             break
         fact = base if fact_path is None else read_table(spark, fact_path, FACT_SCHEMA)
         files = sorted({a["file_name"] for a in apps if a["file_name"] in accepted})
-        # The block's typed incoming rows are stored once, as every step of the block reads them.
-        source_path = f"{state_dir}/incoming/block-{number:05d}-{uuid.uuid4().hex[:8]}"
-        incoming(listing.where(F.col("file_name").isin(files)), lines.where(F.col("file_name").isin(files))).write.parquet(
-            source_path
+        block_listing = listing.where(F.col("file_name").isin(files))
+        source = stored_incoming(
+            block_listing, lines.where(F.col("file_name").isin(files)), f"{state_dir}/incoming/block-{number:05d}-{uuid.uuid4().hex[:8]}"
         )
-        source = spark.read.parquet(source_path)
         decisions = decide_block(fact, source, apps, accepted)
         applied = [a for a in apps if decisions[a["position"]]]
         stats: dict[int, dict] = {}

@@ -12,7 +12,7 @@ from lakeshore.operators.headers import file_layouts
 from lakeshore.plans import replay as R
 from lakeshore.plans.inputs import fact_base, landing_files, landing_sales
 from lakeshore.plans.merge_reports import incoming
-from lakeshore.schemas import FACT_COLUMNS, FACT_KEY, UPDATED_COLUMNS
+from lakeshore.schemas import FACT_COLUMNS, FACT_KEY, STANDARD_COLUMNS, UPDATED_COLUMNS
 
 
 def _model(base_rows, source_rows, accepted, apps):
@@ -88,3 +88,8 @@ def test_replay_matches_one_run_at_a_time(spark, data_root, scale):
             assert math.isclose(got["fact_revenue"], want[7], rel_tol=1e-9) or (
                 math.isnan(got["fact_revenue"]) and math.isnan(want[7])
             )
+
+
+def test_incoming_rows_are_stored_without_what_follows_from_them(spark, small, tmp_path):
+    R.replay_run_log(spark, small, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/incoming/*").columns == ["file_name", *STANDARD_COLUMNS]
