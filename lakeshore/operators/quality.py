@@ -37,13 +37,17 @@ def with_reason(lines: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason)
 
 
+def _rows_where(checked: DataFrame, kept: Column, *columns: Column) -> DataFrame:
+    """The ``columns`` of the rows to be ``kept``. Spark would move a filter below the typing, where it parses every value again,
+    and several times; a generator that gives one row or none stays where it is."""
+    return checked.select(F.inline(F.when(kept, F.array(F.struct(*columns)))))
+
+
 def bad_rows(checked: DataFrame) -> DataFrame:
     """The quarantined rows: raw fields, file name and reason."""
-    return checked.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
+    return _rows_where(checked, F.col("reason").isNotNull(), *[F.col(c) for c in [*RAW_COLUMNS, "reason"]])
 
 
 def good_rows(checked: DataFrame) -> DataFrame:
     """The clean rows, typed: file name and the typed silver columns."""
-    return checked.where(F.col("reason").isNull()).select(
-        "file_name", *[F.col(f"typed_{c}").alias(c) for c in TYPED_COLUMNS]
-    )
+    return _rows_where(checked, F.col("reason").isNull(), F.col("file_name"), *[F.col(f"typed_{c}").alias(c) for c in TYPED_COLUMNS])

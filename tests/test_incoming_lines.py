@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from lakeshore.functions.derive import row_hash
+from lakeshore.operators.quality import bad_rows, good_rows, with_reason
 from lakeshore.operators.transforms import HASHED_COLUMNS
 from lakeshore.schemas import FACT_SCHEMA, STANDARD_COLUMNS
 from lakeshore.streaming import landing_stream
@@ -29,3 +30,12 @@ def test_arriving_lines_are_stored_without_their_fingerprints(spark, tmp_path):
         (4, 10.0, "s3a://lake/landing/a.csv", "01"), (None, None, "s3a://lake/landing/a.csv", "02"),
     ]
     assert all(r["sys_hash"] == r["expected"] for r in rows)
+
+
+def test_checked_lines_are_parsed_once(spark):
+    rows = [("1", "2", "3", "4", "2.5", "2024-01-05", "a.csv"), ("1", "2", "3", "x", "2.5", "2024-01-05", "a.csv")]
+    checked = with_reason(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in [*STANDARD_COLUMNS, "file_name"])))
+    for split in (good_rows(checked), bad_rows(checked)):
+        # One pattern for each of the four integers and the date, two for the price.
+        assert split._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 7
+        assert split.count() == 1
