@@ -26,10 +26,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshore.functions.derive import row_hash
 from lakeshore.operators.headers import file_layouts
 from lakeshore.operators.measures import customer_summary, product_summary
 from lakeshore.operators.merge import keyed, unkeyed
-from lakeshore.operators.transforms import with_total_and_hash, with_update_marker, with_year_month
+from lakeshore.operators.transforms import HASHED_COLUMNS, with_total_and_hash, with_update_marker, with_year_month
 from lakeshore.plans.inputs import batch_runs, fact_base, landing_files, landing_sales, typed_landing
 from lakeshore.plans.merge_reports import incoming
 from lakeshore.plans.runlog import resolve_batch_files
@@ -172,16 +173,21 @@ def apply_block(fact: DataFrame, source: DataFrame, applied: DataFrame) -> tuple
     """The fact after applying every run of ``applied`` (position, run_id, file_name, load_time) in position order,
     and per-position statistics: inserted rows, updated rows and revenue-part differences.
 
-    ``applied`` holds at most one block of runs, so it is broadcast into the join with the incoming rows."""
+    ``applied`` holds at most one block of runs, so it is broadcast into the join with the incoming rows. Fingerprints of incoming
+    rows are taken where rows have met the fact, as they would be most of what is shuffled."""
     events = source.join(F.broadcast(applied.select("position", "file_name", "load_time")), "file_name").withColumn(
         "sys_imported_at", F.col("load_time").cast("timestamp")
     )
     ev_k, ev_u = keyed(events), unkeyed(events)
-    last = F.struct(F.col("position"), *[F.col(c) for c in UPDATED_COLUMNS], F.col("sys_imported_at").alias("stamp"))
+    moved = [c for c in UPDATED_COLUMNS if c != "sys_hash"]
+    last = F.struct(F.col("position"), *[F.col(c) for c in moved], F.col("sys_imported_at").alias("stamp"))
     per_key = ev_k.groupBy(*FACT_KEY).agg(F.min("position").alias("first"), F.max(last).alias("last"))
 
     def assign(c: str, updated: Column) -> Column:
-        if c in UPDATED_COLUMNS:
+        if c == "sys_hash":
+            values = [F.col(f"last.{v}") if v in moved else F.col(v) for v in HASHED_COLUMNS]
+            return F.when(updated, row_hash(*values)).otherwise(F.col(c)).alias(c)
+        if c in moved:
             return F.when(updated, F.col(f"last.{c}")).otherwise(F.col(c)).alias(c)
         if c == "sys_updated_at":
             return F.when(updated, F.col("last.stamp")).otherwise(F.col(c)).alias(c)
@@ -192,7 +198,8 @@ def apply_block(fact: DataFrame, source: DataFrame, applied: DataFrame) -> tuple
     kept = stored_k.join(per_key, FACT_KEY, "left")
     kept = kept.select(*[assign(c, F.col("last").isNotNull()) for c in FACT_COLUMNS])
     fresh = ev_k.join(per_key, FACT_KEY).where(F.col("position") == F.col("first")).join(stored_keys, FACT_KEY, "left_anti")
-    fresh = fresh.select(*[assign(c, F.col("last.position") > F.col("first")) for c in FACT_COLUMNS])
+    fresh = fresh.select(*[assign(c, F.col("last.position") > F.col("first")) for c in FACT_COLUMNS if c != "sys_hash"])
+    fresh = fresh.withColumn("sys_hash", row_hash(*HASHED_COLUMNS)).select(*FACT_COLUMNS)
     new_fact = kept.unionByName(unkeyed(fact).select(*FACT_COLUMNS)).unionByName(fresh).unionByName(
         ev_u.select(*FACT_COLUMNS)
     )
